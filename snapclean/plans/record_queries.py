@@ -8,6 +8,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapclean.operators import filters, metrics, quality, rules_report
+from snapclean.plans.sql_rules import (
+    D_GENDER,
+    D_KEPT,
+    D_KG,
+    D_LB,
+    D_MASS_OK,
+    D_NULLS_OK,
+    D_YEAR,
+    FIELDS,
+    P_GENDER,
+    P_KEPT,
+    P_KG,
+    P_LB,
+    P_MASS_OK,
+    P_NULLS_OK,
+    P_YEAR,
+    RECORDS_CTE,
+    null_count,
+    nulled,
+    trim_ws,
+)
 from snapclean.sources.tables import PERSON_RECORDS, read_table, records
 
 
@@ -114,3 +135,105 @@ def duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names shared by several persons within a source."""
     return quality.name_collisions(read_table(spark, base_dir, PERSON_RECORDS))
+
+
+# --- the same results stated in SQL (DuckDB dialect) ------------------------------------------
+
+_RAW = ", ".join(FIELDS)
+_NULLED = ", ".join(f"n_{c} AS {c}" for c in FIELDS)
+
+NULL_SENTINELS_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, file_path, {_NULLED}, url, edited, notes, tags, origin FROM rec"""
+
+ROW_NULL_COUNTS_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, file_path, {_NULLED}, {null_count(['n_' + c for c in FIELDS])} AS null_count FROM rec"""
+
+MASS_LIMIT_FILTER_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, file_path, {_RAW}, {D_KG} AS mass_kg FROM rec WHERE {D_KG} <= 1000"""
+
+NULL_COUNT_FILTER_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, file_path, {_NULLED} FROM rec WHERE {D_NULLS_OK}"""
+
+MIN_NON_NULL_FILTER_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, file_path, n_name AS name, n_height AS height, {P_KG} AS mass, n_hair_color AS hair_color,
+  n_skin_color AS skin_color, n_eye_color AS eye_color, n_birth_year AS birth_year, n_gender AS gender,
+  {P_YEAR} AS normalized_birth_year, {P_LB} AS mass_lb, {P_GENDER} AS gender_id
+FROM rec WHERE {P_NULLS_OK}"""
+
+BIRTH_YEAR_RULES_SQL = f"""SELECT birth_year, n_rows, {D_YEAR} AS deployed_year, {P_YEAR} AS prototype_year
+FROM (SELECT birth_year, {nulled('birth_year')} AS n_birth_year, count(*) AS n_rows
+      FROM person_records GROUP BY birth_year)"""
+
+MASS_RULES_SQL = f"""SELECT mass, n_rows, {D_KG} AS deployed_kg, {D_LB} AS deployed_lb,
+  {P_KG} AS prototype_kg, {P_LB} AS prototype_lb
+FROM (SELECT mass, {nulled('mass')} AS n_mass, count(*) AS n_rows FROM person_records GROUP BY mass)"""
+
+GENDER_RULES_SQL = f"""SELECT gender, n_rows, {D_GENDER} AS deployed_id, {P_GENDER} AS prototype_id
+FROM (SELECT gender, {nulled('gender')} AS n_gender, count(*) AS n_rows FROM person_records GROUP BY gender)"""
+
+STAGE_COUNTS_SQL = f"""WITH {RECORDS_CTE}
+SELECT snapshot_id, count(*) AS n_read, CAST(count_if({D_KEPT}) AS BIGINT) AS n_kept_deployed,
+  CAST(count_if({P_KEPT}) AS BIGINT) AS n_kept_prototype
+FROM rec WHERE snapshot_id IS NOT NULL GROUP BY snapshot_id"""
+
+RULE_DROP_COUNTS_SQL = f"""WITH {RECORDS_CTE},
+c AS (SELECT snapshot_id, count(*) AS n_in,
+  CAST(count_if(NOT {D_MASS_OK}) AS BIGINT) AS dm, CAST(count_if({D_MASS_OK} AND NOT {D_NULLS_OK}) AS BIGINT) AS dn,
+  CAST(count_if(NOT {P_MASS_OK}) AS BIGINT) AS pm, CAST(count_if({P_MASS_OK} AND NOT {P_NULLS_OK}) AS BIGINT) AS pn
+  FROM rec WHERE snapshot_id IS NOT NULL GROUP BY snapshot_id)
+SELECT snapshot_id, 'deployed' AS profile, n_in, dm AS dropped_mass, dn AS dropped_nulls, n_in - dm - dn AS n_out FROM c
+UNION ALL
+SELECT snapshot_id, 'prototype', n_in, pm, pn, n_in - pm - pn FROM c"""
+
+_NEAR = "({v} IS NOT NULL AND {v} NOT IN ('unknown', 'n/a') AND lower(" + trim_ws("{v}") + ") IN ('unknown', 'n/a', 'none', ''))"
+
+FIELD_QUALITY_SQL = f"WITH {RECORDS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT snapshot_id, '{c}' AS field, count(*) AS n_rows, CAST(count_if({c} IS NULL) AS BIGINT) AS n_null, "
+    f"CAST(count_if({c} IN ('unknown', 'n/a')) AS BIGINT) AS n_sentinel, CAST(count_if({_NEAR.format(v=c)}) AS BIGINT) AS n_near "
+    f"FROM rec WHERE snapshot_id IS NOT NULL GROUP BY snapshot_id"
+    for c in FIELDS
+)
+
+_MELTED = " UNION ALL ".join(f"SELECT '{c}' AS field, {c} AS value FROM person_records" for c in FIELDS)
+
+SENTINEL_VARIANT_CENSUS_SQL = f"""SELECT field, value, count(*) AS n_rows FROM ({_MELTED})
+WHERE {_NEAR.format(v='value')} GROUP BY field, value"""
+
+FREQUENT_RAW_VALUES_SQL = f"""SELECT field, value, count(*) AS approx_count FROM ({_MELTED})
+GROUP BY field, value HAVING count(*) > 0.01 * (SELECT count(*) FROM person_records)"""
+
+DUPLICATE_RECORDS_SQL = f"""WITH {RECORDS_CTE}
+SELECT snapshot_id, url, name, edited, count(*) AS n_copies FROM rec WHERE snapshot_id IS NOT NULL
+GROUP BY snapshot_id, source, {_RAW}, url, edited, notes, tags, origin HAVING count(*) >= 2"""
+
+NAME_COLLISIONS_SQL = f"""SELECT source, name_key, CAST(count(DISTINCT url) AS INTEGER) AS n_urls,
+  CAST(count(DISTINCT name) AS INTEGER) AS n_spellings
+FROM (SELECT source, url, name, lower({trim_ws('name')}) AS name_key FROM person_records
+      WHERE url IS NOT NULL AND name IS NOT NULL)
+WHERE name_key NOT IN ('', 'unknown', 'n/a')
+GROUP BY source, name_key HAVING count(DISTINCT url) >= 2"""
+
+GENDER_MIX_PER_SNAPSHOT_SQL = f"""WITH {RECORDS_CTE}
+SELECT snapshot_id, {D_GENDER} AS gender_id, count(*) AS n_rows FROM rec
+WHERE snapshot_id IS NOT NULL AND {D_KEPT} GROUP BY ALL"""
+
+MASS_STATS_PER_SOURCE_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, count(*) AS n_kept, min({D_KG}) AS min_kg, max({D_KG}) AS max_kg,
+  avg(CAST({D_KG} AS DOUBLE)) AS avg_kg, avg({D_LB}) AS avg_lb
+FROM rec WHERE {D_KEPT} GROUP BY source"""
+
+KEPT_TREND_DAILY_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, CAST(strptime(substr(stamp, 1, 8), '%Y%m%d') AS DATE) AS day, count(*) AS n_read,
+  CAST(count_if({D_KEPT}) AS BIGINT) AS n_kept, count_if({D_KEPT}) / count(*) AS keep_ratio
+FROM rec WHERE snapshot_id IS NOT NULL GROUP BY ALL"""
+
+PROFILE_DISAGREEMENTS_SQL = f"""WITH {RECORDS_CTE},
+f AS (SELECT source, file_path, {_RAW}, {D_KEPT} AS deployed_kept, {P_KEPT} AS prototype_kept,
+  CAST({D_YEAR} AS DOUBLE) AS dy, {P_YEAR} AS py, {D_LB} AS dl, {P_LB} AS pl, {D_GENDER} AS dg, {P_GENDER} AS pg FROM rec),
+g AS (SELECT *, concat_ws(',',
+    CASE WHEN (dy IS NULL) <> (py IS NULL) OR abs(dy - py) > 1e-6 * greatest(abs(dy), abs(py)) THEN 'normalized_birth_year' END,
+    CASE WHEN (dl IS NULL) <> (pl IS NULL) OR abs(dl - pl) > 1e-6 * greatest(abs(dl), abs(pl)) THEN 'mass_lb' END,
+    CASE WHEN dg <> pg THEN 'gender_id' END) AS lst FROM f)
+SELECT source, file_path, {_RAW}, deployed_kept, prototype_kept,
+  CASE WHEN deployed_kept AND prototype_kept AND lst <> '' THEN lst END AS differing
+FROM g WHERE deployed_kept <> prototype_kept OR (deployed_kept AND prototype_kept AND lst <> '')"""
