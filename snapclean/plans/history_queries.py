@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapclean.operators import history
+from snapclean.plans.sql_rules import FIELDS, RECORDS_CTE, stamp_ts
 from snapclean.session import work_dir
 from snapclean.sources.tables import records
 
@@ -22,3 +23,51 @@ def person_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def person_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per person and source, upserted into a fresh state table."""
     return history.merge_current_state(spark, records(spark, base_dir), work_dir(spark, "current-state"))
+
+
+# --- the same results stated in SQL (DuckDB dialect) ------------------------------------------
+
+_FIELDS = ", ".join(FIELDS)
+_ORDER = "PARTITION BY source ORDER BY stamp"
+_SNAPSHOTS = f"""snaps AS (SELECT DISTINCT source, snapshot_id, stamp FROM rec WHERE snapshot_id IS NOT NULL),
+ord AS (SELECT *, row_number() OVER ({_ORDER}) AS ordinal, lag(snapshot_id) OVER ({_ORDER}) AS prev_id,
+  lead(stamp) OVER ({_ORDER}) AS next_stamp FROM snaps)"""
+_REPRESENTATIVE = f"""rep AS (SELECT * FROM (
+  SELECT source, url, snapshot_id, stamp, {_FIELDS}, edited, row_number() OVER (
+    PARTITION BY source, url, snapshot_id ORDER BY edited DESC NULLS LAST,
+    {", ".join(f"{c} ASC NULLS FIRST" for c in FIELDS)}) AS rn
+  FROM rec WHERE snapshot_id IS NOT NULL AND url IS NOT NULL) WHERE rn = 1)"""
+
+SNAPSHOT_DIFF_SQL = f"""WITH {RECORDS_CTE}, {_SNAPSHOTS},
+content AS (SELECT snapshot_id, url, list_sort(list(DISTINCT struct_pack({_FIELDS}, edited, notes, tags, origin))) AS c
+  FROM rec WHERE snapshot_id IS NOT NULL AND url IS NOT NULL GROUP BY snapshot_id, url),
+pairs AS (SELECT source, snapshot_id, prev_id FROM ord WHERE prev_id IS NOT NULL),
+x AS (SELECT p.*, a.url, a.c FROM pairs p JOIN content a ON a.snapshot_id = p.snapshot_id),
+y AS (SELECT p.*, b.url, b.c FROM pairs p JOIN content b ON b.snapshot_id = p.prev_id)
+SELECT coalesce(x.snapshot_id, y.snapshot_id) AS snapshot_id, coalesce(x.url, y.url) AS url,
+  coalesce(x.source, y.source) AS source, coalesce(x.prev_id, y.prev_id) AS previous_snapshot_id,
+  CASE WHEN y.url IS NULL THEN 'added' WHEN x.url IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM x FULL OUTER JOIN y ON x.snapshot_id = y.snapshot_id AND x.url = y.url
+WHERE x.url IS NULL OR y.url IS NULL OR x.c <> y.c"""
+
+_SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in FIELDS)
+
+PERSON_HISTORY_SQL = f"""WITH {RECORDS_CTE}, {_SNAPSHOTS}, {_REPRESENTATIVE},
+r2 AS (SELECT rep.*, ord.ordinal FROM rep JOIN ord USING (snapshot_id)),
+r3 AS (SELECT *, CASE WHEN lag(ordinal) OVER w IS NULL OR lag(ordinal) OVER w <> ordinal - 1 OR NOT ({_SAME})
+  THEN 1 ELSE 0 END AS st FROM r2 WINDOW w AS (PARTITION BY source, url ORDER BY ordinal)),
+r4 AS (SELECT *, sum(st) OVER (PARTITION BY source, url ORDER BY ordinal ROWS UNBOUNDED PRECEDING) AS vid FROM r3),
+v AS (SELECT source, url, vid, min(stamp) AS fs, max(ordinal) AS lo, {", ".join(f"max({c}) AS {c}" for c in FIELDS)}
+  FROM r4 GROUP BY source, url, vid)
+SELECT v.source, v.url, {stamp_ts('v.fs')} AS valid_from, {", ".join(f"v.{c}" for c in FIELDS)},
+  {stamp_ts('ord.next_stamp')} AS valid_to
+FROM v JOIN ord ON ord.source = v.source AND ord.ordinal = v.lo"""
+
+PERSON_CURRENT_STATE_SQL = f"""WITH {RECORDS_CTE}, {_SNAPSHOTS}, {_REPRESENTATIVE},
+agg AS (SELECT source, url, arg_min(snapshot_id, stamp) AS first_seen, arg_max(snapshot_id, stamp) AS last_seen,
+  CAST(count(*) AS INTEGER) AS n_snapshots FROM rep GROUP BY source, url),
+newest AS (SELECT source, arg_max(snapshot_id, stamp) AS newest FROM snaps GROUP BY source)
+SELECT agg.source, agg.url, {", ".join(f"rep.{c}" for c in FIELDS)}, rep.edited, agg.first_seen, agg.last_seen,
+  agg.n_snapshots, agg.last_seen = newest.newest AS present
+FROM agg JOIN rep ON rep.source = agg.source AND rep.url = agg.url AND rep.snapshot_id = agg.last_seen
+JOIN newest ON newest.source = agg.source"""
