@@ -15,12 +15,11 @@ from snapclean.functions.rules import (
     sentinel_cell,
     unit_convert,
 )
-from snapclean.functions.paths import data_file_info, stamp_day, stamp_timestamp
+from snapclean.functions.paths import snapshot_id_of, source_of, stamp_day, stamp_of, stamp_timestamp
 
 __all__ = [
     "category_code_exact",
     "category_code_folded",
-    "data_file_info",
     "era_year_optional",
     "era_year_required",
     "parse_decimal",
@@ -28,7 +27,10 @@ __all__ = [
     "parse_number_plain",
     "row_null_count",
     "sentinel_cell",
+    "snapshot_id_of",
+    "source_of",
     "stamp_day",
+    "stamp_of",
     "stamp_timestamp",
     "trim_ws",
     "unit_convert",

@@ -14,25 +14,25 @@ from pyspark.sql import functions as F
 ENTITY = "people"
 
 
-def data_file_pattern(entity: str = ENTITY) -> str:
-    """Regex with groups: 1 source, 2 snapshot name, 3 stamp."""
-    return (
-        r"^raw/([^/]+)/(" + entity + r"_([0-9]{8}_[0-9]{6}))"
-        r"(\.json|\.jsonl/[^/_][^/]*)$"
-    )
-
-
-def data_file_info(path: Column, entity: str = ENTITY) -> Column:
-    """Struct ``(source, snapshot_id, stamp)`` for a data file path; null fields otherwise."""
-    pat = data_file_pattern(entity)
-    ok = path.rlike(pat)
-    source = F.regexp_extract(path, pat, 1)
-    name = F.regexp_extract(path, pat, 2)
-    return F.struct(
-        F.when(ok, source).alias("source"),
-        F.when(ok, F.concat(source, F.lit("/"), name)).alias("snapshot_id"),
-        F.when(ok, F.regexp_extract(path, pat, 3)).alias("stamp"),
-    )
+def snapshot_pattern(entity: str = ENTITY) -> str:
+    """Regex whose group 1 is the snapshot id ``<source>/<entity>_<stamp>`` of a data file."""
+    return r"^raw/([^/]+/" + entity + r"_[0-9]{8}_[0-9]{6})(\.json|\.jsonl/[^/_][^/]*)$"
+
+
+def snapshot_id_of(path: Column, entity: str = ENTITY) -> Column:
+    """The snapshot id of a data file path, or null for any other object (one regex per row)."""
+    sid = F.regexp_extract(path, snapshot_pattern(entity), 1)
+    return F.when(sid != "", sid)
+
+
+def source_of(snapshot_id: Column) -> Column:
+    """The source of a snapshot id."""
+    return F.substring_index(snapshot_id, "/", 1)
+
+
+def stamp_of(snapshot_id: Column) -> Column:
+    """The ``yyyyMMdd_HHmmss`` stamp of a snapshot id."""
+    return F.substring(snapshot_id, -15, 15)
 
 
 def stamp_of_snapshot(snapshot_id: Column) -> Column:

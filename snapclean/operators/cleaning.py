@@ -179,32 +179,46 @@ def gender_code(c: Column, profile: Profile) -> Column:
     return fn(c, GENDER_CODES, GENDER_DEFAULT)
 
 
-def rule_columns(profile: str | Profile = DEPLOYED) -> dict[str, Column]:
-    """Derived values and rule outcomes of a profile, as expressions over placeholder-nulled fields.
-
-    Keys: ``mass_kg`` (parsed mass), ``normalized_birth_year``, ``mass_lb``, ``gender_id``,
-    ``mass_ok`` and ``nulls_ok`` (never null). Returning expressions rather than columns lets
-    callers evaluate several profiles over one scan.
+def with_rules(df: DataFrame, profile: str | Profile = DEPLOYED, prefix: str = "_") -> DataFrame:
+    """Add a profile's derived values and rule outcomes over placeholder-nulled fields.
+
+    Adds ``<prefix>kg`` (parsed mass), ``<prefix>year``, ``<prefix>gid``, ``<prefix>lb``,
+    ``<prefix>mass_ok`` and ``<prefix>nulls_ok`` (never null). The values are computed in
+    stages, each from the columns of the previous one, so every parse runs once per row however
+    many rules read its result; several profiles can be added side by side with different
+    prefixes and evaluated in one scan.
     """
     p = get_profile(profile)
-    kg = parsed_mass(F.col("mass"), p)
-    nby = birth_year(F.col("birth_year"), p)
-    gid = gender_code(F.col("gender"), p)
-    lb = unit_convert(kg, p.factor)
-    mass_ok = F.coalesce(kg <= F.lit(p.mass_limit), F.lit(False))
+
+    def n(key: str) -> str:
+        return f"{prefix}{key}"
+
+    df = df.withColumns(
+        {
+            n("kg"): parsed_mass(F.col("mass"), p),
+            n("year"): birth_year(F.col("birth_year"), p),
+            n("gid"): gender_code(F.col("gender"), p),
+        }
+    )
+    df = df.withColumn(n("lb"), unit_convert(F.col(n("kg")), p.factor))
+    mass_ok = F.coalesce(F.col(n("kg")) <= F.lit(p.mass_limit), F.lit(False))
     if p.null_scope == "inputs":
         nulls_ok = row_null_count(p.fields) < p.reject_at
     else:
-        outs = [kg if c == "mass" else F.col(c) for c in p.fields] + [nby, lb, gid]
+        outs = [n("kg") if c == "mass" else c for c in p.fields] + [n("year"), n("lb"), n("gid")]
         nulls_ok = row_null_count(outs) <= p.max_missing
-    return {
-        "mass_kg": kg,
-        "normalized_birth_year": nby,
-        "mass_lb": lb,
-        "gender_id": gid,
-        "mass_ok": mass_ok,
-        "nulls_ok": nulls_ok,
-    }
+    return df.withColumns({n("mass_ok"): mass_ok, n("nulls_ok"): nulls_ok})
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate ``df``'s columns here, once per row, before anything filters on them.
+
+    The optimizer pushes a filter below the projections that compute the columns it reads and
+    substitutes their expressions into it, so a filter on rule outcomes would parse every value
+    again (and grow generated code past what the JIT compiles). A one-row ``inline`` is a
+    generator, which filters on its output cannot pass; it costs one struct per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def annotate(df: DataFrame, profile: str | Profile = DEPLOYED) -> DataFrame:
@@ -216,16 +230,15 @@ def annotate(df: DataFrame, profile: str | Profile = DEPLOYED) -> DataFrame:
     flags, which lets one pass over the data produce kept rows and drop counts together.
     """
     p = get_profile(profile)
-    df = sentinel_to_null(df, p.sentinels, p.fields)
-    r = rule_columns(p)
-    return df.withColumns(
+    derived = fence(with_rules(sentinel_to_null(df, p.sentinels, p.fields), p, "_r_"))
+    return derived.withColumnsRenamed(
         {
-            "_mass_kg": r["mass_kg"],
-            "normalized_birth_year": r["normalized_birth_year"],
-            "gender_id": r["gender_id"],
-            "mass_lb": r["mass_lb"],
-            "_mass_ok": r["mass_ok"],
-            "_nulls_ok": r["nulls_ok"],
+            "_r_kg": "_mass_kg",
+            "_r_year": "normalized_birth_year",
+            "_r_gid": "gender_id",
+            "_r_lb": "mass_lb",
+            "_r_mass_ok": "_mass_ok",
+            "_r_nulls_ok": "_nulls_ok",
         }
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ from snapclean.operators.cleaning import (
     DEPLOYED,
     PROTOTYPE,
     RECORD_FIELDS,
+    fence,
     filter_max,
-    filter_min_non_null,
     filter_null_count,
     parsed_mass,
-    rule_columns,
     sentinel_to_null,
+    with_rules,
 )
 
 LINEAGE = ("source", "file_path")
@@ -52,12 +54,12 @@ def min_non_null_filter(records: DataFrame, max_missing: int = 2) -> DataFrame:
     No mass limit applies; ``mass`` is the parsed DOUBLE.
     """
     nulled = sentinel_to_null(records.select(*LINEAGE, *RECORD_FIELDS))
-    r = rule_columns(PROTOTYPE)
-    derived = nulled.select(
+    derived = with_rules(nulled, replace(PROTOTYPE, max_missing=max_missing), "_p_")
+    kept = fence(derived).filter(F.col("_p_nulls_ok"))
+    return kept.select(
         *LINEAGE,
-        *[r["mass_kg"].alias("mass") if c == "mass" else F.col(c) for c in RECORD_FIELDS],
-        r["normalized_birth_year"].alias("normalized_birth_year"),
-        r["mass_lb"].alias("mass_lb"),
-        r["gender_id"].alias("gender_id"),
+        *[F.col("_p_kg").alias("mass") if c == "mass" else F.col(c) for c in RECORD_FIELDS],
+        F.col("_p_year").alias("normalized_birth_year"),
+        F.col("_p_lb").alias("mass_lb"),
+        F.col("_p_gid").alias("gender_id"),
     )
-    return filter_min_non_null(derived, (*RECORD_FIELDS, "normalized_birth_year", "mass_lb", "gender_id"), max_missing)

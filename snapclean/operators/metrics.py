@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from snapclean.functions.paths import stamp_day
 from snapclean.operators.cleaning import (
     DEPLOYED,
-    PROFILES,
     PROTOTYPE,
     RECORD_FIELDS,
     annotate,
-    rule_columns,
     sentinel_to_null,
+    with_rules,
 )
 
 
@@ -26,18 +25,18 @@ def _nulled(records: DataFrame, keep: list[str]) -> DataFrame:
     return sentinel_to_null(records.select(*keep, *RECORD_FIELDS))
 
 
+def with_both_profiles(df: DataFrame) -> DataFrame:
+    """Placeholder-nulled rows with both profiles' rule columns (prefixes ``_d_`` and ``_p_``)."""
+    return with_rules(with_rules(df, DEPLOYED, "_d_"), PROTOTYPE, "_p_")
+
+
 def stage_counts(records: DataFrame) -> DataFrame:
     """Per snapshot: rows read and rows each profile keeps."""
-    d = rule_columns(DEPLOYED)
-    p = rule_columns(PROTOTYPE)
-    return (
-        _nulled(records.filter(F.col("snapshot_id").isNotNull()), ["snapshot_id"])
-        .groupBy("snapshot_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_read"),
-            F.count_if(d["mass_ok"] & d["nulls_ok"]).alias("n_kept_deployed"),
-            F.count_if(p["mass_ok"] & p["nulls_ok"]).alias("n_kept_prototype"),
-        )
+    rows = with_both_profiles(_nulled(records.filter(F.col("snapshot_id").isNotNull()), ["snapshot_id"]))
+    return rows.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("n_read"),
+        F.count_if(F.col("_d_mass_ok") & F.col("_d_nulls_ok")).alias("n_kept_deployed"),
+        F.count_if(F.col("_p_mass_ok") & F.col("_p_nulls_ok")).alias("n_kept_prototype"),
     )
 
 
@@ -47,17 +46,14 @@ def rule_drop_counts(records: DataFrame) -> DataFrame:
     A row failing both rules is charged to the mass rule, which runs first.
     """
     aggs = [F.count(F.lit(1)).alias("n_in")]
-    for name, prof in PROFILES.items():
-        r = rule_columns(prof)
+    for name, pre in (("deployed", "_d_"), ("prototype", "_p_")):
+        ok_mass, ok_nulls = F.col(f"{pre}mass_ok"), F.col(f"{pre}nulls_ok")
         aggs += [
-            F.count_if(~r["mass_ok"]).alias(f"{name}__mass"),
-            F.count_if(r["mass_ok"] & ~r["nulls_ok"]).alias(f"{name}__nulls"),
+            F.count_if(~ok_mass).alias(f"{name}__mass"),
+            F.count_if(ok_mass & ~ok_nulls).alias(f"{name}__nulls"),
         ]
-    per_snap = (
-        _nulled(records.filter(F.col("snapshot_id").isNotNull()), ["snapshot_id"])
-        .groupBy("snapshot_id")
-        .agg(*aggs)
-    )
+    rows = with_both_profiles(_nulled(records.filter(F.col("snapshot_id").isNotNull()), ["snapshot_id"]))
+    per_snap = rows.groupBy("snapshot_id").agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -65,7 +61,7 @@ def rule_drop_counts(records: DataFrame) -> DataFrame:
                 F.col(f"{name}__mass").alias("dropped_mass"),
                 F.col(f"{name}__nulls").alias("dropped_nulls"),
             )
-            for name in PROFILES
+            for name in ("deployed", "prototype")
         ]
     )
     return per_snap.select("snapshot_id", "n_in", F.inline(rows)).select(
@@ -105,11 +101,10 @@ def kept_trend_daily(records: DataFrame) -> DataFrame:
     dated = records.filter(F.col("snapshot_id").isNotNull()).withColumn(
         "day", stamp_day(F.col("stamp"))
     )
-    d = rule_columns(DEPLOYED)
-    out = (
-        _nulled(dated, ["source", "day"])
-        .groupBy("source", "day")
-        .agg(F.count(F.lit(1)).alias("n_read"), F.count_if(d["mass_ok"] & d["nulls_ok"]).alias("n_kept"))
+    rows = with_rules(_nulled(dated, ["source", "day"]), DEPLOYED, "_d_")
+    out = rows.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("n_read"),
+        F.count_if(F.col("_d_mass_ok") & F.col("_d_nulls_ok")).alias("n_kept"),
     )
     return out.withColumn("keep_ratio", F.col("n_kept").cast("double") / F.col("n_read"))
 

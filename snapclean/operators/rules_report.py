@@ -13,7 +13,8 @@ from snapclean.operators.cleaning import (
     birth_year,
     gender_code,
     parsed_mass,
-    rule_columns,
+    fence,
+    with_rules,
 )
 from snapclean.functions.rules import unit_convert
 
@@ -78,7 +79,7 @@ def profile_disagreements(records: DataFrame) -> DataFrame:
 
     ``differing`` lists, in order, which of ``normalized_birth_year``, ``mass_lb`` and
     ``gender_id`` differ when both profiles keep the record (32-bit rounding alone does not
-    count); it is null otherwise. Both profiles are evaluated in one narrow pass.
+    count); it is null otherwise. Both profiles are evaluated side by side in one narrow pass.
     """
     staged = records.select(
         "source",
@@ -86,27 +87,25 @@ def profile_disagreements(records: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"_raw_{c}") for c in RECORD_FIELDS],
         *[sentinel_cell(F.col(c)).alias(c) for c in RECORD_FIELDS],
     )
-    d = rule_columns(DEPLOYED)
-    p = rule_columns(PROTOTYPE)
-    flagged = staged.select(
+    both = with_rules(with_rules(staged, DEPLOYED, "_d_"), PROTOTYPE, "_p_")
+    flagged = fence(both).select(
         "source",
         "file_path",
         *[F.col(f"_raw_{c}").alias(c) for c in RECORD_FIELDS],
-        (d["mass_ok"] & d["nulls_ok"]).alias("deployed_kept"),
-        (p["mass_ok"] & p["nulls_ok"]).alias("prototype_kept"),
-        _differs(d["normalized_birth_year"], p["normalized_birth_year"]).alias("_d_year"),
-        _differs(d["mass_lb"], p["mass_lb"]).alias("_d_lb"),
-        (d["gender_id"] != p["gender_id"]).alias("_d_gender"),
+        (F.col("_d_mass_ok") & F.col("_d_nulls_ok")).alias("deployed_kept"),
+        (F.col("_p_mass_ok") & F.col("_p_nulls_ok")).alias("prototype_kept"),
+        _differs(F.col("_d_year"), F.col("_p_year")).alias("_x_year"),
+        _differs(F.col("_d_lb"), F.col("_p_lb")).alias("_x_lb"),
+        (F.col("_d_gid") != F.col("_p_gid")).alias("_x_gender"),
     )
     both_kept = F.col("deployed_kept") & F.col("prototype_kept")
     listed = F.concat_ws(
         ",",
-        F.when(F.col("_d_year"), F.lit("normalized_birth_year")),
-        F.when(F.col("_d_lb"), F.lit("mass_lb")),
-        F.when(F.col("_d_gender"), F.lit("gender_id")),
+        F.when(F.col("_x_year"), F.lit("normalized_birth_year")),
+        F.when(F.col("_x_lb"), F.lit("mass_lb")),
+        F.when(F.col("_x_gender"), F.lit("gender_id")),
     )
-    differing = F.when(both_kept & (listed != ""), listed)
-    out = flagged.withColumn("differing", differing)
+    out = flagged.withColumn("differing", F.when(both_kept & (listed != ""), listed))
     return out.filter(
         (F.col("deployed_kept") != F.col("prototype_kept")) | F.col("differing").isNotNull()
     ).select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapclean.functions.paths import data_file_info
+from snapclean.functions.paths import snapshot_id_of, source_of, stamp_of
 
 PERSON_RECORDS = "person_records"
 RAW_FILES = "raw_files"
@@ -27,18 +27,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the session's default parallelism if its scan splits
+    into fewer partitions (a file with few row groups is read by as many tasks as it has row
+    groups). Large inputs already split into more partitions and pass through untouched."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table; Parquet gives column pruning and filter pushdown for free."""
-    return spark.read.parquet(table_path(base_dir, name))
-
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
-def with_snapshot(df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Add ``snapshot_id`` and ``stamp`` parsed from each row's data file path.
 
-    Rows whose path is not a snapshot data file get null ids.
-    """
-    info = data_file_info(F.col(path_col))
-    return df.withColumns({"snapshot_id": info["snapshot_id"], "stamp": info["stamp"]})
+def with_snapshot(df: DataFrame, path_col: str = "file_path", source: bool = False) -> DataFrame:
+    """Add ``snapshot_id`` and ``stamp`` (and ``source`` if asked) parsed from each row's data
+    file path. Rows whose path is not a snapshot data file get null ids."""
+    out = df.withColumn("snapshot_id", snapshot_id_of(F.col(path_col)))
+    cols = {"stamp": stamp_of(F.col("snapshot_id"))}
+    if source:
+        cols["source"] = source_of(F.col("snapshot_id"))
+    return out.withColumns(cols)
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +59,4 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def data_files(listing: DataFrame) -> DataFrame:
     """Snapshot data files of a raw-zone listing, with ``source``, ``snapshot_id`` and ``stamp``."""
-    info = data_file_info(F.col("path"))
-    return listing.withColumns(
-        {"source": info["source"], "snapshot_id": info["snapshot_id"], "stamp": info["stamp"]}
-    ).filter(F.col("snapshot_id").isNotNull())
+    return with_snapshot(listing, "path", source=True).filter(F.col("snapshot_id").isNotNull())
