@@ -34,6 +34,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from there."""
+    """Materialise ``df`` in the reliable checkpoint folder and continue from there.
+
+    Unlike cached blocks, a reliable checkpoint survives the loss of any executor; it also cuts
+    the plan, which keeps iterative jobs (such as chain walking) from growing their plans.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

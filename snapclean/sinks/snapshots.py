@@ -1,7 +1,8 @@
 """Landing of extracted records as raw snapshots, published only once complete.
 
 Records are written as JSON Lines into a staging folder inside the raw zone
-(``raw/_temporary/<run>``), one sub-folder per snapshot, by a normal parallel Spark write. Each
+(``raw/_temporary/<run>``), one sub-folder per snapshot, by a normal parallel Spark write (a
+large snapshot becomes several part files written by several tasks). Each
 complete snapshot folder is then renamed into place as ``raw/<source>/<entity>_<stamp>.jsonl``.
 A rename is atomic on HDFS and local disks, so a reader sees either nothing or the whole
 snapshot; a failed write leaves only staging leftovers, which every reader ignores.
@@ -40,7 +41,7 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
     parts = F.split(F.col("snapshot_id"), "/")
     (
         records.select(parts[0].alias("_source"), F.element_at(parts, -1).alias("_name"), "record")
-        .repartition("_source", "_name")
+        .hint("rebalance", "_source", "_name")
         .write.partitionBy("_source", "_name")
         .text(staging)
     )
