@@ -1,6 +1,6 @@
 """Cleaning profiles and the table operators that apply them.
 
-Two rule profiles exist because the pipeline was written twice and the versions disagree:
+Two rule profiles are supported, and callers pick one per job:
 
 * ``deployed`` (the default): 32-bit parsing, commas make a mass unparsable, years without the
   era marker are accepted, gender is coded case-sensitively, and rows with three or more missing

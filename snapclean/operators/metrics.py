@@ -141,3 +141,36 @@ def approx_mass_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def keep_ratio_drops(
+    records: DataFrame, window_days: int = 7, min_history: int = 3, threshold: float = 0.15
+) -> DataFrame:
+    """Source days whose keep ratio falls more than ``threshold`` below the mean ratio of the
+    source's previous ``window_days`` snapshot days (at least ``min_history`` of them).
+
+    Built on :func:`kept_trend_daily`: one row per source and day, so the window per source
+    runs over days, not records.
+    """
+    from pyspark.sql import Window
+
+    daily = kept_trend_daily(records)
+    w = Window.partitionBy("source").orderBy("day").rowsBetween(-window_days, -1)
+    scored = daily.withColumns(
+        {
+            "trailing_ratio": F.avg("keep_ratio").over(w),
+            "_history": F.count(F.lit(1)).over(w),
+        }
+    )
+    return scored.filter(
+        (F.col("_history") >= min_history)
+        & (F.col("keep_ratio") < F.col("trailing_ratio") - F.lit(threshold))
+    ).select(
+        "source",
+        "day",
+        "n_read",
+        "n_kept",
+        "keep_ratio",
+        "trailing_ratio",
+        (F.col("trailing_ratio") - F.col("keep_ratio")).alias("drop"),
+    )

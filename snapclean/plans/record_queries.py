@@ -102,6 +102,11 @@ def kept_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.kept_trend_daily(records(spark, base_dir))
 
 
+def keep_ratio_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source days whose share of kept records drops well below the source's previous week."""
+    return metrics.keep_ratio_drops(records(spark, base_dir))
+
+
 def approx_distinct_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct persons (urls) per source."""
     return metrics.approx_distinct_persons(read_table(spark, base_dir, PERSON_RECORDS))
@@ -237,3 +242,9 @@ g AS (SELECT *, concat_ws(',',
 SELECT source, file_path, {_RAW}, deployed_kept, prototype_kept,
   CASE WHEN deployed_kept AND prototype_kept AND lst <> '' THEN lst END AS differing
 FROM g WHERE deployed_kept <> prototype_kept OR (deployed_kept AND prototype_kept AND lst <> '')"""
+
+KEEP_RATIO_DROPS_SQL = f"""WITH d AS ({KEPT_TREND_DAILY_SQL}),
+s AS (SELECT *, avg(keep_ratio) OVER w AS trailing_ratio, count(*) OVER w AS history FROM d
+  WINDOW w AS (PARTITION BY source ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT source, day, n_read, n_kept, keep_ratio, trailing_ratio, trailing_ratio - keep_ratio AS drop
+FROM s WHERE history >= 3 AND keep_ratio < trailing_ratio - 0.15"""

@@ -27,6 +27,7 @@ CASES = [
     ("mass_stats_per_source", rq.MASS_STATS_PER_SOURCE_SQL),
     ("kept_trend_daily", rq.KEPT_TREND_DAILY_SQL),
     ("profile_disagreements", rq.PROFILE_DISAGREEMENTS_SQL),
+    ("keep_ratio_drops", rq.KEEP_RATIO_DROPS_SQL),
 ]
 
 
