@@ -35,12 +35,6 @@ def stamp_of(snapshot_id: Column) -> Column:
     return F.substring(snapshot_id, -15, 15)
 
 
-def stamp_of_snapshot(snapshot_id: Column) -> Column:
-    """The ``yyyyMMdd_HHmmss`` stamp at the end of a snapshot id, else null."""
-    pat = r"_([0-9]{8}_[0-9]{6})$"
-    return F.when(snapshot_id.rlike(pat), F.regexp_extract(snapshot_id, pat, 1))
-
-
 def stamp_timestamp(stamp: Column) -> Column:
     """A ``yyyyMMdd_HHmmss`` stamp read as a UTC instant, whatever the session time zone."""
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))

@@ -52,10 +52,6 @@ RECORD_FIELDS = (
 DERIVED_FIELDS = ("normalized_birth_year", "mass_lb", "gender_id")
 OUTPUT_FIELDS = RECORD_FIELDS + DERIVED_FIELDS
 
-# Names of the two rules that drop rows, in the order a failing row is charged to them.
-RULE_MASS = "mass"
-RULE_NULLS = "nulls"
-
 
 @dataclass(frozen=True)
 class Profile:
