@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,25 +48,30 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
     )
     fs, jvm = _fs(spark, staging)
     Path = jvm.org.apache.hadoop.fs.Path
-    published = []
     staged_root = Path(staging)
+    moves = []
     if fs.exists(staged_root):
-        for src_dir in fs.listStatus(staged_root):
-            sname = src_dir.getPath().getName()
-            if not (src_dir.isDirectory() and sname.startswith("_source=")):
+        for snap_dir in fs.globStatus(Path(f"{staging}/_source=*/_name=*")):
+            if not snap_dir.isDirectory():
                 continue
-            source = _unescape(sname[len("_source="):])
-            for snap_dir in fs.listStatus(src_dir.getPath()):
-                nname = snap_dir.getPath().getName()
-                if not (snap_dir.isDirectory() and nname.startswith("_name=")):
-                    continue
-                name = _unescape(nname[len("_name="):])
-                target = Path(f"{root}/raw/{source}/{name}.jsonl")
-                if fs.exists(target):
-                    continue
-                fs.mkdirs(target.getParent())
-                if fs.rename(snap_dir.getPath(), target):
-                    fs.create(Path(target, "_SUCCESS")).close()
-                    published.append(f"{source}/{name}")
+            source = _unescape(snap_dir.getPath().getParent().getName()[len("_source="):])
+            name = _unescape(snap_dir.getPath().getName()[len("_name="):])
+            moves.append((snap_dir.getPath(), source, name))
+
+    def publish(move) -> str | None:
+        src, source, name = move
+        target = Path(f"{root}/raw/{source}/{name}.jsonl")
+        if fs.exists(target):
+            return None
+        fs.mkdirs(target.getParent())
+        if not fs.rename(src, target):
+            return None
+        fs.create(Path(target, "_SUCCESS")).close()
+        return f"{source}/{name}"
+
+    # Publishing is one metadata call sequence per snapshot; a few threads overlap their
+    # round trips to the file system (no data passes through the driver).
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        published = [p for p in pool.map(publish, moves) if p is not None]
     fs.delete(staged_root, True)
     return sorted(published)
