@@ -31,10 +31,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least the session's default parallelism if its scan splits
     into fewer partitions (a file with few row groups is read by as many tasks as it has row
     groups). Large inputs already split into more partitions and pass through untouched."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own split.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
