@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapclean.functions.parsing import trim_ws
+from snapclean.functions.paths import stamp_day
 from snapclean.functions.rules import SENTINELS
 from snapclean.operators.cleaning import RECORD_FIELDS
 
@@ -55,6 +56,38 @@ def field_quality(records: DataFrame) -> DataFrame:
     )
 
 
+def field_drift(records: DataFrame, window_days: int = 7, min_history: int = 3) -> DataFrame:
+    """Per source, field and snapshot day: the share of cells that are missing (null, exact or
+    near placeholder), the mean share over the source's previous ``window_days`` days of that
+    field, and the rise above it.
+
+    An upstream change that starts leaving a field blank shows as a jump in ``rise``. The
+    records are counted in one aggregation per source and day (partial aggregation, so a
+    source holding most rows still shuffles one row per task); the window then runs over
+    those small daily rows. ``trailing_share`` and ``rise`` are null until a field has
+    ``min_history`` earlier days.
+    """
+    from pyspark.sql import Window
+
+    dated = records.filter(F.col("snapshot_id").isNotNull()).withColumn("day", stamp_day(F.col("stamp")))
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for f in RECORD_FIELDS:
+        c = F.col(f)
+        aggs.append(F.count_if(c.isNull() | c.isin(list(SENTINELS)) | _is_near(c)).alias(f"{f}__missing"))
+    daily = dated.groupBy("source", "day").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}__missing").alias("n_missing")) for f in RECORD_FIELDS])
+    shares = daily.select("source", "day", "n_rows", F.inline(rows)).withColumn(
+        "missing_share", F.col("n_missing").cast("double") / F.col("n_rows")
+    )
+    w = Window.partitionBy("source", "field").orderBy("day").rowsBetween(-window_days, -1)
+    trailing = F.when(F.count(F.lit(1)).over(w) >= min_history, F.avg("missing_share").over(w))
+    return (
+        shares.withColumn("trailing_share", trailing)
+        .withColumn("rise", F.col("missing_share") - F.col("trailing_share"))
+        .select("source", "day", "field", "n_rows", "n_missing", "missing_share", "trailing_share", "rise")
+    )
+
+
 def sentinel_variant_census(records: DataFrame) -> DataFrame:
     """Placeholder-like values the exact rule misses, per field, with their row counts."""
     melted = melt_fields(records, [])

@@ -122,6 +122,11 @@ def field_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.field_quality(records(spark, base_dir))
 
 
+def field_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, field and day: share of missing or placeholder cells against the week before."""
+    return quality.field_drift(records(spark, base_dir))
+
+
 def sentinel_variant_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Placeholder-like values the exact rule misses."""
     return quality.sentinel_variant_census(read_table(spark, base_dir, PERSON_RECORDS))
@@ -199,6 +204,18 @@ FIELD_QUALITY_SQL = f"WITH {RECORDS_CTE}\n" + "\nUNION ALL\n".join(
     for c in FIELDS
 )
 
+FIELD_DRIFT_SQL = f"""WITH {RECORDS_CTE},
+d AS (SELECT source, CAST(strptime(substr(stamp, 1, 8), '%Y%m%d') AS DATE) AS day, count(*) AS n_rows, """ + ", ".join(
+    f"CAST(count_if({c} IS NULL OR {c} IN ('unknown', 'n/a') OR {_NEAR.format(v=c)}) AS BIGINT) AS m_{c}" for c in FIELDS
+) + """ FROM rec WHERE snapshot_id IS NOT NULL GROUP BY ALL),
+u AS (""" + " UNION ALL ".join(f"SELECT source, day, n_rows, '{c}' AS field, m_{c} AS n_missing FROM d" for c in FIELDS) + """),
+s AS (SELECT *, n_missing / n_rows AS missing_share FROM u),
+t AS (SELECT *, avg(missing_share) OVER w AS tr, count(*) OVER w AS history FROM s
+  WINDOW w AS (PARTITION BY source, field ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT source, day, field, n_rows, n_missing, missing_share,
+  CASE WHEN history >= 3 THEN tr END AS trailing_share, missing_share - CASE WHEN history >= 3 THEN tr END AS rise
+FROM t"""
+
 _MELTED = " UNION ALL ".join(f"SELECT '{c}' AS field, {c} AS value FROM person_records" for c in FIELDS)
 
 SENTINEL_VARIANT_CENSUS_SQL = f"""SELECT field, value, count(*) AS n_rows FROM ({_MELTED})

@@ -28,6 +28,7 @@ CASES = [
     ("kept_trend_daily", rq.KEPT_TREND_DAILY_SQL),
     ("profile_disagreements", rq.PROFILE_DISAGREEMENTS_SQL),
     ("keep_ratio_drops", rq.KEEP_RATIO_DROPS_SQL),
+    ("field_drift", rq.FIELD_DRIFT_SQL),
 ]
 
 
