@@ -15,6 +15,11 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.snapshot_diff(records(spark, base_dir))
 
 
+def person_churn_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and day: persons added, removed and changed by that day's snapshots."""
+    return history.person_churn_daily(records(spark, base_dir))
+
+
 def person_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of every person's record."""
     return history.person_history(records(spark, base_dir))
@@ -50,6 +55,15 @@ SELECT coalesce(x.snapshot_id, y.snapshot_id) AS snapshot_id, coalesce(x.url, y.
 FROM x FULL OUTER JOIN y ON x.snapshot_id = y.snapshot_id AND x.url = y.url
 WHERE x.url IS NULL OR y.url IS NULL OR x.c <> y.c"""
 
+PERSON_CHURN_DAILY_SQL = f"""WITH {RECORDS_CTE}, {_SNAPSHOTS},
+d AS ({SNAPSHOT_DIFF_SQL}),
+c AS (SELECT snapshot_id, count_if(change = 'added') AS a, count_if(change = 'removed') AS r,
+  count_if(change = 'changed') AS ch FROM d GROUP BY snapshot_id)
+SELECT ord.source, CAST(strptime(substr(ord.stamp, 1, 8), '%Y%m%d') AS DATE) AS day, count(*) AS n_compared,
+  CAST(coalesce(sum(c.a), 0) AS BIGINT) AS n_added, CAST(coalesce(sum(c.r), 0) AS BIGINT) AS n_removed,
+  CAST(coalesce(sum(c.ch), 0) AS BIGINT) AS n_changed
+FROM ord LEFT JOIN c USING (snapshot_id) WHERE ord.prev_id IS NOT NULL GROUP BY ALL"""
+
 _SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in FIELDS)
 
 PERSON_HISTORY_SQL = f"""WITH {RECORDS_CTE}, {_SNAPSHOTS}, {_REPRESENTATIVE},

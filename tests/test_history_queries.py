@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
 CASES = [
     ("snapshot_diff", q.SNAPSHOT_DIFF_SQL),
+    ("person_churn_daily", q.PERSON_CHURN_DAILY_SQL),
     ("person_history", q.PERSON_HISTORY_SQL),
     ("person_current_state", q.PERSON_CURRENT_STATE_SQL),
 ]
