@@ -38,3 +38,32 @@ def test_matches_sql(spark, scale, name, sql):
     base = data_dir(scale)
     df = getattr(rq, name)(spark, base)
     assert_same_rows(df, duck(base), sql, digits=7)
+
+
+def test_field_drift_flags_a_field_that_goes_blank(spark):
+    """Hand-built rows: 'mass' is filled for four days, then blank, placeholder or
+    near-placeholder on the fifth; a row outside any snapshot is ignored."""
+    from pyspark.sql import functions as F
+
+    from snapclean.operators import quality
+    from snapclean.operators.cleaning import RECORD_FIELDS
+
+    rows = []
+    for day in range(1, 6):
+        for i, mass in enumerate(["70", "80", "90", "65"] if day < 5 else [None, "unknown", " N/A ", "75"]):
+            rows.append(("a", f"a/2026010{day}T000000Z", f"2026010{day}T000000Z", f"Person {i}", mass))
+    rows.append(("a", None, None, "orphan", None))
+    df = spark.createDataFrame(rows, "source string, snapshot_id string, stamp string, name string, mass string")
+    for f in RECORD_FIELDS:
+        if f not in ("name", "mass"):
+            df = df.withColumn(f, F.lit("x"))
+    got = {
+        (r["day"].day, r["field"]): r
+        for r in quality.field_drift(df).filter(F.col("field").isin("mass", "name")).collect()
+    }
+    assert len(got) == 10
+    assert got[(5, "mass")]["n_rows"] == 4 and got[(5, "mass")]["n_missing"] == 3
+    assert got[(5, "mass")]["missing_share"] == 0.75
+    assert got[(5, "mass")]["trailing_share"] == 0.0 and got[(5, "mass")]["rise"] == 0.75
+    assert got[(3, "mass")]["trailing_share"] is None and got[(4, "mass")]["trailing_share"] == 0.0
+    assert got[(5, "name")]["rise"] == 0.0
