@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapclean.llm.shingles import NOT_ALPHANUMERIC, TOGETHER, Shingler
-from snapclean.session import work_dir
+from snapclean.session import cut_lineage, work_dir
 
 K1, B = 1.2, 0.75
 #: Words, and documents, of one shard at most (a longer text is a shard by itself).
@@ -122,15 +123,29 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return _texts(queries).mapInArrow(counted, "query_id long, term long, count long")
 
 
+class Scored(NamedTuple):
+    """A term's documents in one shard, with their scores before the term's weight."""
+
+    refs: list[int]
+    scores: list[float]
+    bounds: list[float]
+
+    @classmethod
+    def of(cls, entries: bytes, norms: np.ndarray) -> Scored:
+        postings = np.frombuffer(entries, dtype=POSTING)
+        counts = postings["count"].astype(np.float64)
+        scores = counts * (K1 + 1) / (counts + norms[postings["ref"]])
+        return cls(postings["ref"].tolist(), scores.tolist(), np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist())
+
+
 class Postings:
-    """A term's documents in one shard with their scores, and a cursor over them."""
+    """A cursor over a term's documents for one query."""
 
-    __slots__ = ("refs", "scores", "bounds", "bound", "at", "doc")
+    __slots__ = ("refs", "scores", "bounds", "weight", "bound", "at", "doc")
 
-    def __init__(self, refs: np.ndarray, scores: np.ndarray):
-        self.refs, self.scores = refs.tolist(), scores.tolist()
-        self.bounds = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        self.bound, self.at, self.doc = max(self.bounds), 0, self.refs[0]
+    def __init__(self, scored: Scored, weight: float):
+        self.refs, self.scores, self.bounds = scored
+        self.weight, self.bound, self.at, self.doc = weight, weight * max(scored.bounds), 0, self.refs[0]
 
     def seek(self, doc: int) -> None:
         self.at = bisect_left(self.refs, doc, self.at)
@@ -141,7 +156,7 @@ class Postings:
         at = bisect_left(self.refs, doc, self.at)
         if at == len(self.refs):
             return 0.0, 1 << 32
-        return self.bounds[at // BLOCK], self.refs[min(len(self.refs), (at // BLOCK + 1) * BLOCK) - 1]
+        return self.weight * self.bounds[at // BLOCK], self.refs[min(len(self.refs), (at // BLOCK + 1) * BLOCK) - 1]
 
 
 def best(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, int]]:
@@ -173,7 +188,7 @@ def best(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, in
                 if postings.doc < after:
                     postings.seek(after)
         elif open_lists[0].doc == doc:
-            score = sum(p.scores[p.at] for p in lists if p.doc == doc)
+            score = sum(p.weight * p.scores[p.at] for p in lists if p.doc == doc)
             entry = (score, -int(ids[doc]))
             if len(top) < k:
                 heapq.heappush(top, entry)
@@ -191,10 +206,12 @@ def best(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, in
 
 
 def _searched(k: int, average: float):
-    """Rows sorted by shard, block of queries, query and term; the shard's documents come first."""
+    """Rows sorted by shard, block of queries, query and term. The shard's documents come first, then
+    the postings of all terms that the block asks for, then its queries."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = norms = query = None
+        terms: dict[int, bytes | Scored] = {}
         lists: list[Postings] = []
         found: list[tuple[int, int, float]] = []
 
@@ -209,17 +226,19 @@ def _searched(k: int, average: float):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "doc_id", "score"])
 
         for batch in batches:
-            for query_id, weight, entries in zip(*(batch.column(i).to_pylist() for i in (2, 4, 5)), strict=True):
-                if query_id != query or weight is None:
+            for query_id, term, weight, entries in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
+                if query_id != query:
                     finish()
                     query = query_id
-                if weight is None:
-                    table = np.frombuffer(entries, dtype=DOCUMENT)
-                    ids, norms = table["id"], K1 * (1 - B + B * table["words"] / average)
+                if query_id is not None:
+                    if isinstance(terms[term], bytes):
+                        terms[term] = Scored.of(terms[term], norms)
+                    lists.append(Postings(terms[term], weight))
+                elif term is not None:
+                    terms[term] = entries
                 else:
-                    postings = np.frombuffer(entries, dtype=POSTING)
-                    counts = postings["count"].astype(np.float64)
-                    lists.append(Postings(postings["ref"], weight * counts * (K1 + 1) / (counts + norms[postings["ref"]])))
+                    table = np.frombuffer(entries, dtype=DOCUMENT)
+                    ids, norms, terms = table["id"], K1 * (1 - B + B * table["words"] / average), {}
             yield out()
         finish()
         yield out()
@@ -236,7 +255,8 @@ def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10, ter
     are indexed without terms and find nothing; rows without an id are left out; a repeated row is
     a result of its own. Only ``doc_id`` and ``text`` are read.
 
-    Queries meet a shard only through postings of their terms, in blocks of ``QUERIES_TOGETHER``.
+    A shard gets the postings that queries ask for once per ``QUERIES_TOGETHER`` queries, whatever the
+    number of queries that share a term.
     """
     index = write_index(documents, work_dir(documents.sparkSession, "search-index"))
     total = index.filter("term is null").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")).first()
@@ -248,11 +268,13 @@ def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10, ter
     weight = F.col("count") * F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5))
     heaviest = Window.partitionBy("query_id").orderBy(F.col("weight").desc(), "term")
     chosen = asked.join(frequency, "term").withColumn("weight", weight).withColumn("place", F.row_number().over(heaviest)).filter(F.col("place") <= terms)
-    blocks = max(1, queries.count() // QUERIES_TOGETHER)
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-    lists = index.filter("term is not null").join(chosen, "term").select("shard", block, "query_id", "term", "weight", "entries")
-    tables = index.filter("term is null").select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(None).cast("long").alias("query_id"), "term", F.lit(None).cast("double").alias("weight"), "entries")
-    together = lists.unionByName(tables).repartition("shard", "block").sortWithinPartitions("shard", "block", F.col("query_id").asc_nulls_first(), "term")
+    chosen = cut_lineage(chosen.select("query_id", F.pmod(F.xxhash64("query_id"), F.lit(max(1, queries.count() // QUERIES_TOGETHER))).alias("block"), "term", "weight"))
+    postings = cut_lineage(index.filter("term is not null").join(chosen.select("term").distinct(), "term", "left_semi").select("shard", "term", "entries"))
+    none = lambda kind: F.lit(None).cast(kind)
+    asking = postings.select("shard", "term").join(chosen, "term").select("shard", "block", "query_id", "term", "weight", none("binary").alias("entries"))
+    lists = postings.join(chosen.select("term", "block").distinct(), "term").select("shard", "block", none("long").alias("query_id"), "term", none("double").alias("weight"), "entries")
+    tables = index.filter("term is null").join(asking.select("shard", "block").distinct(), "shard").select("shard", "block", none("long").alias("query_id"), "term", none("double").alias("weight"), "entries")
+    together = asking.unionByName(lists).unionByName(tables).repartition("shard", "block").sortWithinPartitions("shard", "block", F.col("query_id").asc_nulls_first(), F.col("term").asc_nulls_first())
     found = together.mapInArrow(_searched(k, average), "query_id long, doc_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
     return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
