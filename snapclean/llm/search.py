@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from snapclean.llm.shingles import NOT_ALPHANUMERIC, TOGETHER, Shingler
 from snapclean.session import cut_lineage, work_dir
 
-K1, B = 1.2, 0.75
+#: BM25's saturation of counts in documents, its length correction, and its saturation in queries.
+K1, B, K3 = 1.2, 0.75, 8.0
 #: Words, and documents, of one shard at most (a longer text is a shard by itself).
-SHARD_WORDS, SHARD_DOCUMENTS = 4_000_000, 60_000
+SHARD_WORDS, SHARD_DOCUMENTS = 8_000_000, 60_000
 #: Postings under one bound.
 BLOCK = 64
 #: Queries that one task runs against a shard.
@@ -248,10 +249,12 @@ def _searched(k: int, average: float):
 
 def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10, terms: int = 16) -> DataFrame:
     """For every row of ``queries`` (documents themselves) its ``k`` best documents by BM25:
-    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``. A document also finds itself.
+    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``. A document also finds itself
+    if it shares a term with another.
 
-    A query is the ``terms`` terms of its whole text that weigh most: count times inverse document
-    frequency, the smaller hash first among equals. Equal scores rank by ``doc_id``. Null or empty texts
+    A query is the ``terms`` terms of its whole text that weigh most: the saturated count times the
+    inverse document frequency, the smaller hash first among equals. Terms that no other document has
+    are left out, as they find nothing new. Equal scores rank by ``doc_id``. Null or empty texts
     are indexed without terms and find nothing; rows without an id are left out; a repeated row is
     a result of its own. Only ``doc_id`` and ``text`` are read.
 
@@ -264,8 +267,8 @@ def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10, ter
 
     asked = query_terms(queries.dropDuplicates(["doc_id"]))
     wanted = asked.select("term").distinct()
-    frequency = index.filter("term is not null").select("term", "documents").join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("df"))
-    weight = F.col("count") * F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    frequency = index.filter("term is not null").select("term", "documents").join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("df")).filter("df > 1")
+    weight = (K3 + 1) * F.col("count") / (K3 + F.col("count")) * F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5))
     heaviest = Window.partitionBy("query_id").orderBy(F.col("weight").desc(), "term")
     chosen = asked.join(frequency, "term").withColumn("weight", weight).withColumn("place", F.row_number().over(heaviest)).filter(F.col("place") <= terms)
     chosen = cut_lineage(chosen.select("query_id", F.pmod(F.xxhash64("query_id"), F.lit(max(1, queries.count() // QUERIES_TOGETHER))).alias("block"), "term", "weight"))
