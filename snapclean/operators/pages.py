@@ -199,7 +199,7 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, starts: DataFrame) -> Dat
                 "run_id", "node", F.col("to2").alias("to")
             )
             jump = cut_lineage(jump)
-        pos = cut_lineage(pos) if levels > 2 else pos
+        pos = cut_lineage(pos)
     return pos.select("run_id", F.col("node").alias("page_url"), F.col("d").alias("position"))
 
 
