@@ -35,7 +35,8 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
 
     ``snapshot_id`` is ``<source>/<name>``; ``record`` is one JSON text per line. Returns the
     snapshot ids published. A snapshot that already exists is left untouched (a landed
-    snapshot is immutable), which also makes a retried landing idempotent.
+    snapshot is immutable), which also makes a retried landing idempotent. If one cannot be
+    published the landing fails and leaves what it staged in place.
     """
     root = zone_root.rstrip("/")
     staging = f"{root}/raw/_temporary/landing-{uuid.uuid4().hex}"
@@ -65,7 +66,7 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
             return None
         fs.mkdirs(target.getParent())
         if not fs.rename(src, target):
-            return None
+            raise RuntimeError(f"could not publish {source}/{name}; its records stay in {src}")
         fs.create(Path(target, "_SUCCESS")).close()
         return f"{source}/{name}"
 

@@ -50,6 +50,8 @@ def _fetch(url: str, options: dict) -> str:
             raise RuntimeError(f"HTTP 404 for {url}")
         with open(path, encoding="utf-8") as fh:
             return fh.read()
+    if urllib.parse.urlsplit(url).scheme.lower() not in ("http", "https"):
+        raise RuntimeError(f"not a web link: {url}")
     timeout = float(options.get("timeout", "30"))
     with urllib.request.urlopen(url, timeout=timeout) as resp:
         if resp.status >= 400:
@@ -61,7 +63,6 @@ class PagedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.starts = json.loads(self.options["starts"])
-        self.max_pages = int(self.options.get("max_pages", "1000000"))
 
     def partitions(self):
         return [ChainPartition(s) for s in self.starts]
@@ -73,8 +74,6 @@ class PagedReader(DataSourceReader):
         while url:
             if url in seen:
                 raise RuntimeError(f"page chain from {partition.start} loops back to {url}")
-            if page >= self.max_pages:
-                raise RuntimeError(f"page chain from {partition.start} exceeds {self.max_pages} pages")
             seen.add(url)
             body = _fetch(url, self.options)
             try:
@@ -118,12 +117,13 @@ def page_records(pages: DataFrame) -> DataFrame:
     """Records of fetched pages in chain then array order: ``start``, ``seq`` (1-based), ``_e``.
 
     Positions are numbered per chain by a running count over its pages (one chain per
-    partition already), then each page's records are exploded.
+    partition already), then each page's records are exploded. A page that was fetched but does
+    not decode fails the read, so that a chain never lands without some of its records.
     """
     from pyspark.sql import Window
 
-    recs = pages.select(
-        "start", "page", F.posexplode(F.try_variant_get(as_object(parse_body(F.col("body")))["results"], "$", "array<variant>")).alias("_pos", "_e")
-    )
+    results = F.try_variant_get(as_object(parse_body(F.col("body")))["results"], "$", "array<variant>")
+    failure = F.raise_error(F.concat(F.lit("page does not decode: "), F.col("url"))).cast("array<variant>")
+    recs = pages.select("start", "page", F.posexplode(F.coalesce(results, failure)).alias("_pos", "_e"))
     w = Window.partitionBy("start").orderBy("page", "_pos")
     return recs.select("start", F.row_number().over(w).cast("bigint").alias("seq"), "_e")
