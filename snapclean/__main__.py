@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("backfill")
     p.add_argument("--zone", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--report", help="folder of the rows read and kept per snapshot; <out>_report if not given")
     p = sub.add_parser("ingest")
     p.add_argument("--pages", required=True)
     p.add_argument("--zone", required=True)
@@ -55,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--zone", required=True)
     p.add_argument("--requests", required=True)
     p.add_argument("--table", required=True)
+    p.add_argument("--report", help="folder of the rejected requests; <table>_rejected if not given")
     p = sub.add_parser("stream-clean")
     p.add_argument("--zone", required=True)
     p.add_argument("--out", required=True)
@@ -69,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         jobs.clean_latest(spark, listing, recs, args.out, args.profile, args.num_files)
     elif args.job == "backfill":
         _, recs = _zone_records(spark, args.zone, newest_only=False)
-        _, counts = jobs.backfill(spark, recs, args.out)
+        _, counts = jobs.backfill(spark, recs, args.out, args.report or f"{args.out.rstrip('/')}_report")
         totals = counts.agg(F.sum("n_read").alias("read"), F.sum("n_kept").alias("kept")).first()
         print(f"[backfill] rows read {totals.read}, kept {totals.kept}")
     elif args.job == "ingest":
@@ -78,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"[ingest] {r.run_id}: {r.status} {r.reason or ''} pages={r.n_pages} records={r.n_records}")
     elif args.job == "reprocess":
         _, recs = _zone_records(spark, args.zone, newest_only=False)
-        jobs.run_reprocess(spark, spark.read.parquet(args.requests), recs, args.table)
+        jobs.run_reprocess(spark, spark.read.parquet(args.requests), recs, args.table, args.report or f"{args.table.rstrip('/')}_rejected")
     elif args.job == "stream-clean":
         stream = arriving_records(spark, args.zone)
         query = streaming.clean_on_arrival(

@@ -110,13 +110,13 @@ def kept_trend_daily(records: DataFrame) -> DataFrame:
 
 
 def approx_distinct_persons(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per source: estimated distinct urls (HyperLogLog sketch) and exact row count.
+    """Per source: estimated distinct urls (HyperLogLog sketch) and how many rows have a url.
 
     Sketches merge map-side, so a source holding a third of all rows still ships one small
     sketch per task. ``lg_config_k=14`` gives a relative standard error under 1%, and small
     cardinalities are counted exactly by the sketch's list mode.
     """
-    return records.groupBy("source").agg(
+    return records.filter(F.col("url").isNotNull()).groupBy("source").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_config_k)).alias("approx_persons"),
         F.count(F.lit(1)).alias("n_rows"),
     )

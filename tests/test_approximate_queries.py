@@ -14,7 +14,7 @@ def test_distinct_persons_within_five_percent(spark, scale):
     base = data_dir(scale)
     exact = dict(
         ((s, (u, n)) for s, u, n in duck(base).sql(
-            "SELECT source, count(DISTINCT url), count(*) FROM person_records GROUP BY source"
+            "SELECT source, count(DISTINCT url), count(*) FROM person_records WHERE url IS NOT NULL GROUP BY source"
         ).fetchall())
     )
     got = {r.source: (r.approx_persons, r.n_rows) for r in rq.approx_distinct_persons(spark, base).collect()}
