@@ -86,7 +86,7 @@ def fit_logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def fit(rows: list[np.ndarray], good: np.ndarray) -> Model:
     """A model of cell sets and 0/1 labels. With one label only, or none, every text gets the share
     of label 1 as its score (a half if there are no labels)."""
-    if good.min(initial=1) == good.max(initial=0):
+    if len(np.unique(good)) < 2:
         share = (good.sum() + 1) / (len(good) + 2)
         return Model(np.zeros(CELLS), np.zeros(CELLS), 0.0, 0.0, float(np.log(share / (1 - share))))
 
