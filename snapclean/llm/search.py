@@ -62,6 +62,7 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out() -> pa.RecordBatch:
         sizes = np.array([len(t) for t in terms])
         words, refs = np.concatenate(terms), np.repeat(np.arange(len(terms), dtype=np.uint16), sizes)
+        terms.clear()
         order = np.argsort(words, kind="stable")  # by term, then document
         words, refs = words[order], refs[order]
         new = np.ones(len(words), dtype=bool)
