@@ -18,8 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Byte-level pre-tokenisation: contractions, then runs of letters, digits or signs with a space before.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Byte-level pre-tokenisation: contractions, then runs of letters, digits or signs with a space before,
+#: then white space up to the last before other text. That is ``\s+(?!\S)``, taken in steps of 4096
+#: first, as the matcher gives up on texts with a million blanks in a row otherwise.
+SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|\s(?!\S)(?:(?>\s{4096})(?!\S))*(?>(?:\s(?!\S))*)|\s"
+)
 END_OF_TEXT = "<|endoftext|>"
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
