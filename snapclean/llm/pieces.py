@@ -24,6 +24,8 @@ SPACE = "▁"
 ENDINGS = frozenset(".,;:!?")
 #: Distinct words and piece pairs a task remembers before it starts afresh; bounds memory only.
 REMEMBERED = 1_000_000
+#: Longer words hardly ever come again and are not remembered.
+LONGEST_REMEMBERED = 64
 
 
 def read_model(path: str) -> bytes:
@@ -187,13 +189,15 @@ class PieceModel:
         found = self._ids.get(word)
         if found is None:
             last = word[-1:]
-            if len(word) > 1 and last in ENDINGS and last in self.pieces and self.merges:
+            if len(word) > 1 and last in ENDINGS and word[-2] not in ENDINGS and last in self.pieces and self.merges:
                 shorter = self.encode_word(word[:-1])
                 before = self.texts.get(shorter[-1])
                 if before is not None and self.stable(before, last):
                     found = [*shorter, self.pieces[last][0]]
             if found is None:
                 found = self._spelled(word if word.startswith(SPACE) else SPACE + word)
+            if len(word) > LONGEST_REMEMBERED:
+                return found
             if len(self._ids) >= REMEMBERED:
                 self._ids.clear()
             self._ids[word] = found

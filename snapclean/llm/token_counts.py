@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapclean.llm.pieces import SPACE, PieceModel, read_model
+from snapclean.llm.pieces import LONGEST_REMEMBERED, SPACE, PieceModel, read_model
 
 #: Distinct words whose prefix counts a task remembers before it starts afresh; bounds memory only.
 REMEMBERED = 600_000
@@ -32,6 +32,8 @@ class PrefixCounts:
         found = self._known.get(word)
         if found is None:
             found = tuple(self.model.prefixes(word if word.startswith(SPACE) else SPACE + word)[1])
+            if len(word) > LONGEST_REMEMBERED:
+                return found
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
             self._known[word] = found

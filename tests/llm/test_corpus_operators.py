@@ -71,6 +71,24 @@ def test_pieces_equal_the_library(rows):
             assert counts.fitting(text, budget) == max(i for i, n in enumerate(every) if n <= budget)
 
 
+def test_long_runs_are_encoded_as_by_the_libraries():
+    import sentencepiece
+    import tiktoken
+    import tokenizers
+
+    path = tokenizer("piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel.load(read_model(path))
+    for text in ("Contents" + "." * 5000 + "12", "!?" * 2000 + " x", "a" * 20_000, " " * 20_000 + "x"):
+        assert model.encode(text) == library.encode(text)
+        assert token_counts.PrefixCounts(model).total(text) == len(library.encode(text))
+    ranks = packing.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    fast = tiktoken.Encoding("ranks", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = tokenizers.Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for size in (1, 2, 4096, 4097, 4098, 8194, 1_500_000):
+        for end in ("", "x", " x", "\n.") if size < 10_000 else ("x",):
+            assert fast.encode_ordinary("a" + "\n" * size + end) == exact.encode("a" + "\n" * size + end, add_special_tokens=False).ids
+
+
 def test_unigram_pieces_have_the_best_score():
     scores = {"a": -1.0, "b": -2.0, "ab": -2.5, "abb": -5.5, "ba": -1.2, SPACE: -1.0, SPACE + "a": -1.5}
     model = PieceModel({p: (i, s) for i, (p, s) in enumerate(scores.items())}, [], unknown_id=99, merges=False)
