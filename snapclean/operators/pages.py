@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from snapclean.functions.pages import PAGE_RECORD_FIELDS, as_object, page_columns, parse_body
+from snapclean.functions.pages import PAGE_RECORD_FIELDS, as_object, keep_last_of_repeated_keys, page_columns, parse_body
 from snapclean.session import cut_lineage
 
 PAGE_KEYS = ("fetch_id", "run_id", "start_url", "page_url", "http_status")
@@ -21,7 +21,8 @@ PAGE_KEYS = ("fetch_id", "run_id", "start_url", "page_url", "http_status")
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``problem``, ``valid``, ``results`` (array<variant>), ``n_results``,
-    ``next_kind`` and ``next_url``. The body is parsed once per page."""
+    ``next_kind``, ``next_url`` and ``announced``. The body is parsed once per page."""
+    keep_last_of_repeated_keys(pages.sparkSession)
     parsed = pages.select(*PAGE_KEYS, as_object(parse_body(F.col("body"))).alias("_obj"))
     cols = page_columns(F.col("body"), F.col("http_status"))
     out = parsed.select(
@@ -30,6 +31,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
         cols["results"].alias("results"),
         cols["next_kind"].alias("next_kind"),
         cols["next_url"].alias("next_url"),
+        cols["announced"].alias("announced"),
     )
     return out.withColumns(
         {
@@ -136,7 +138,7 @@ def chain_nodes(pages: DataFrame) -> DataFrame:
     page if the page is readable and the next page is logged, else null), dangling (a readable
     page whose next link names no logged page).
     """
-    meta = decode_pages(pages).drop("results")
+    meta = decode_pages(pages).drop("results", "announced")
     best = F.max_by(
         F.struct("fetch_id", "valid", "problem", "n_results", "next_url"), F.col("fetch_id")
     )
@@ -259,6 +261,32 @@ def extract_run_report(spark: SparkSession, pages: DataFrame) -> DataFrame:
     return report
 
 
+def extract_completeness(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Per landed run: the record count its first page announced, the records its chain delivered and
+    the distinct ones among them, and whether these are ``complete``, ``short``, ``over`` or
+    ``unknown`` (nothing announced). An API that changes while it is read shows up here."""
+    report, chain, _ = run_outcomes(spark, pages)
+    landed = chain.join(report.filter(F.col("status") == "landed").select("run_id"), "run_id", "left_semi")
+    bodies = decode_pages(pages).select("fetch_id", "results", "announced")
+    recs = landed.select("run_id", "fetch_id", "position").join(bodies, "fetch_id").select(
+        "run_id", F.when(F.col("position") == 1, F.col("announced")).alias("announced"), F.posexplode_outer("results").alias("pos", "_e")
+    )
+    # VARIANT objects store keys sorted, so equal records have equal text. Copies meet before the count.
+    distinct = recs.groupBy("run_id", F.sha2(F.to_json("_e"), 256).alias("_digest"), F.col("pos").isNull().alias("_none")).agg(
+        F.max("announced").alias("announced"), F.count("pos").alias("n")
+    )
+    n_distinct = F.col("n_distinct")
+    status = (
+        F.when(F.col("n_announced").isNull(), "unknown")
+        .when(n_distinct < F.col("n_announced"), "short")
+        .when(n_distinct > F.col("n_announced"), "over")
+        .otherwise("complete")
+    )
+    return distinct.groupBy("run_id").agg(
+        F.max("announced").alias("n_announced"), F.sum("n").alias("n_records"), F.count_if(~F.col("_none")).alias("n_distinct")
+    ).withColumn("status", status)
+
+
 def page_chain_anomalies(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Runs whose chains loop, name pages never fetched, or leave fetched pages off the chain."""
     report, chain, nodes = run_outcomes(spark, pages)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapclean.functions.parsing import trim_ws
+from snapclean.functions.text import row_digest
 from snapclean.functions.paths import stamp_day
 from snapclean.functions.rules import SENTINELS
 from snapclean.operators.cleaning import RECORD_FIELDS
@@ -112,11 +113,13 @@ def frequent_raw_values(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
-    """Groups of two or more rows of one snapshot equal in every column but ``file_path``."""
+    """Groups of two or more rows of one snapshot equal in every column but ``file_path``.
+    Rows are grouped by a digest, so that long notes are not shuffled."""
     cols = [c for c in records.columns if c not in ("file_path", "stamp")]
     return (
         records.filter(F.col("snapshot_id").isNotNull())
-        .groupBy(*cols)
+        .select("snapshot_id", "url", "name", "edited", row_digest(*cols).alias("_digest"))
+        .groupBy("snapshot_id", "url", "name", "edited", "_digest")
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") >= 2)
         .select("snapshot_id", "url", "name", "edited", "n_copies")

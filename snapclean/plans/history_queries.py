@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapclean.operators import history
-from snapclean.plans.sql_rules import FIELDS, RECORDS_CTE, stamp_ts
+from snapclean.plans.sql_rules import D_GENDER, D_KEPT, D_LB, D_YEAR, FIELDS, RECORDS_CTE, stamp_ts
 from snapclean.session import work_dir
 from snapclean.sources.tables import records
 
@@ -20,6 +20,16 @@ def person_churn_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.person_churn_daily(records(spark, base_dir))
 
 
+def person_retention_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the persons who joined in a week are still listed in each later week."""
+    return history.person_retention_weekly(records(spark, base_dir))
+
+
+def known_values_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One cleaned row per person, missing fields filled with their last known values."""
+    return history.known_values_roster(records(spark, base_dir))
+
+
 def person_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of every person's record."""
     return history.person_history(records(spark, base_dir))
@@ -85,3 +95,21 @@ SELECT agg.source, agg.url, {", ".join(f"rep.{c}" for c in FIELDS)}, rep.edited,
   agg.n_snapshots, agg.last_seen = newest.newest AS present
 FROM agg JOIN rep ON rep.source = agg.source AND rep.url = agg.url AND rep.snapshot_id = agg.last_seen
 JOIN newest ON newest.source = agg.source"""
+
+PERSON_RETENTION_WEEKLY_SQL = f"""WITH {RECORDS_CTE},
+seen AS (SELECT DISTINCT source, url, CAST(date_trunc('week', strptime(substr(stamp, 1, 8), '%Y%m%d')) AS DATE) AS week
+  FROM rec WHERE stamp IS NOT NULL AND url IS NOT NULL),
+joined AS (SELECT source, url, min(week) AS joined_week FROM seen GROUP BY source, url),
+sizes AS (SELECT source, joined_week, count(*) AS n_joined FROM joined GROUP BY source, joined_week),
+present AS (SELECT source, joined_week, week, count(*) AS n FROM joined JOIN seen USING (source, url) GROUP BY ALL)
+SELECT s.source, s.joined_week, w.week, n_joined, coalesce(p.n, 0) AS n_present, coalesce(p.n, 0) / n_joined AS retention
+FROM sizes s JOIN (SELECT DISTINCT source, week FROM seen) w ON w.source = s.source AND w.week >= s.joined_week
+LEFT JOIN present p ON p.source = s.source AND p.joined_week = s.joined_week AND p.week = w.week"""
+
+_LAST_KNOWN = ", ".join(
+    f"first(n_{c} ORDER BY stamp DESC, edited DESC NULLS LAST, n_{c}) FILTER (n_{c} IS NOT NULL) AS n_{c}" for c in FIELDS
+)
+KNOWN_VALUES_ROSTER_SQL = f"""WITH {RECORDS_CTE},
+merged AS (SELECT source, url, {_LAST_KNOWN} FROM rec WHERE stamp IS NOT NULL AND url IS NOT NULL GROUP BY source, url)
+SELECT source, url, {", ".join(f"n_{c} AS {c}" for c in FIELDS)}, {D_YEAR} AS normalized_birth_year, {D_LB} AS mass_lb,
+  {D_GENDER} AS gender_id FROM merged WHERE {D_KEPT}"""

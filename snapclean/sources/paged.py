@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from snapclean.functions.pages import as_object, parse_body
+from snapclean.functions.pages import as_object, keep_last_of_repeated_keys, parse_body
 
 SCHEMA = "start string, page int, url string, body string"
 
@@ -122,6 +122,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    keep_last_of_repeated_keys(pages.sparkSession)
     results = F.try_variant_get(as_object(parse_body(F.col("body")))["results"], "$", "array<variant>")
     failure = F.raise_error(F.concat(F.lit("page does not decode: "), F.col("url"))).cast("array<variant>")
     recs = pages.select("start", "page", F.posexplode(F.coalesce(results, failure)).alias("_pos", "_e"))

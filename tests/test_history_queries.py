@@ -15,6 +15,8 @@ CASES = [
     ("person_churn_daily", q.PERSON_CHURN_DAILY_SQL),
     ("person_history", q.PERSON_HISTORY_SQL),
     ("person_current_state", q.PERSON_CURRENT_STATE_SQL),
+    ("person_retention_weekly", q.PERSON_RETENTION_WEEKLY_SQL),
+    ("known_values_roster", q.KNOWN_VALUES_ROSTER_SQL),
 ]
 
 
