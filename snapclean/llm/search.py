@@ -2,19 +2,18 @@
 
 The index is a table: one row per shard and term with the term's postings, and one row per shard with
 its documents. Statistics come from the whole index, so scores mean the same in every shard, and the
-best of all shards' best are the best of all. Within a shard, block-max WAND skips documents, and whole
-blocks of them, whose greatest possible score cannot reach the results found so far.
+best of all shards' best are the best of all. Every posting of a query's terms is scored, as array sums:
+with whole texts as queries, nearly every block of documents could hold a result by its bounds, so
+looking for blocks to skip costs more than it saves.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +25,8 @@ from snapclean.session import cut_lineage, work_dir
 K1, B, K3 = 1.2, 0.75, 8.0
 #: Words, and documents, of one shard at most (a longer text is a shard by itself).
 SHARD_WORDS, SHARD_DOCUMENTS = 8_000_000, 60_000
-#: Postings under one bound.
-BLOCK = 64
-#: Queries that one task runs against a shard.
-QUERIES_TOGETHER = 4096
+#: What a row sent to a search task holds, in the order in which the task reads them.
+DOCUMENTS, POSTINGS, QUERIES = 0, 1, 2
 POSTING = np.dtype([("ref", "<u2"), ("count", "<u4")])
 DOCUMENT = np.dtype([("id", "<i8"), ("words", "<i8")])
 SCHEMA = "shard long, term long, documents long, words long, entries binary"
@@ -125,160 +122,130 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return _texts(queries).mapInArrow(counted, "query_id long, term long, count long")
 
 
-class Scored(NamedTuple):
-    """A term's documents in one shard, with their scores before the term's weight."""
-
-    refs: list[int]
-    scores: list[float]
-    bounds: list[float]
-
-    @classmethod
-    def of(cls, entries: bytes, norms: np.ndarray) -> Scored:
-        postings = np.frombuffer(entries, dtype=POSTING)
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` greatest scores above 0; of equal scores, those with the smaller ids."""
+    least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else 0.0
+    places = np.flatnonzero((scores >= least) & (scores > 0))
+    return places[np.lexsort((ids[places], -scores[places]))[:k]]
+
+
+class Part:
+    """The postings of one or more shards, joined term by term, with each posting's score before the
+    term's weight. Documents come first, then postings by term."""
+
+    def __init__(self, average: float):
+        self.average = average
+        self.shards: list[int] = []
+        self.tables: list[np.ndarray] = []
+        self.chunks: list[tuple[np.ndarray, ...]] = []
+        self.ids = np.zeros(0, np.int64)
+
+    def add_documents(self, shards: list[int], entries: list[bytes]) -> None:
+        self.shards += shards
+        self.tables += [np.frombuffer(e, dtype=DOCUMENT) for e in entries]
+
+    def _lay_out(self) -> None:
+        table = np.concatenate(self.tables)
+        self.ids, self.norms = table["id"], K1 * (1 - B + B * table["words"] / self.average)
+        self.order = np.argsort(self.shards)
+        self.sorted_shards = np.array(self.shards)[self.order]
+        self.bases = np.cumsum([0, *map(len, self.tables)])[:-1][self.order].astype(np.int32)
+
+    def add_postings(self, shards: np.ndarray, terms: np.ndarray, entries: pa.Array) -> None:
+        if not len(self.ids):
+            self._lay_out()
+        postings = np.frombuffer(b"".join(entries.to_pylist()), dtype=POSTING)
+        sizes = pc.binary_length(entries).to_numpy(zero_copy_only=False) // POSTING.itemsize
+        refs = postings["ref"] + np.repeat(self.bases[np.searchsorted(self.sorted_shards, shards)], sizes)
         counts = postings["count"].astype(np.float64)
-        scores = counts * (K1 + 1) / (counts + norms[postings["ref"]])
-        return cls(postings["ref"].tolist(), scores.tolist(), np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist())
-
-
-class Postings:
-    """A cursor over a term's documents for one query."""
-
-    __slots__ = ("refs", "scores", "bounds", "weight", "bound", "at", "doc")
-
-    def __init__(self, scored: Scored, weight: float):
-        self.refs, self.scores, self.bounds = scored
-        self.weight, self.bound, self.at, self.doc = weight, weight * max(scored.bounds), 0, self.refs[0]
-
-    def seek(self, doc: int) -> None:
-        self.at = bisect_left(self.refs, doc, self.at)
-        self.doc = self.refs[self.at] if self.at < len(self.refs) else 1 << 32
-
-    def block(self, doc: int) -> tuple[float, int]:
-        """The bound of the block that would hold ``doc``, and that block's last document."""
-        at = bisect_left(self.refs, doc, self.at)
-        if at == len(self.refs):
-            return 0.0, 1 << 32
-        return self.weight * self.bounds[at // BLOCK], self.refs[min(len(self.refs), (at // BLOCK + 1) * BLOCK) - 1]
-
-
-def best(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The ``k`` best (score, id) by block-max WAND; of equal scores, the smaller ids."""
-    top: list[tuple[float, int]] = []
-    least = 0.0  # what a document must reach
-    open_lists = list(lists)
-    while open_lists:
-        open_lists.sort(key=lambda p: p.doc)
-        while open_lists and open_lists[-1].doc >= 1 << 32:
-            open_lists.pop()
-        bound, pivot = 0.0, None
-        for i, postings in enumerate(open_lists):
-            bound += postings.bound
-            if bound >= least:
-                pivot = i
-                break
-        if pivot is None:
-            break
-        doc = open_lists[pivot].doc
-        while pivot + 1 < len(open_lists) and open_lists[pivot + 1].doc == doc:
-            pivot += 1
-        blocks = [postings.block(doc) for postings in open_lists[: pivot + 1]]
-        if sum(b for b, _ in blocks) < least:
-            after = min(last for _, last in blocks) + 1
-            if pivot + 1 < len(open_lists):
-                after = min(after, open_lists[pivot + 1].doc)
-            for postings in open_lists[: pivot + 1]:
-                if postings.doc < after:
-                    postings.seek(after)
-        elif open_lists[0].doc == doc:
-            score = sum(p.weight * p.scores[p.at] for p in lists if p.doc == doc)
-            entry = (score, -int(ids[doc]))
-            if len(top) < k:
-                heapq.heappush(top, entry)
-            else:
-                heapq.heappushpop(top, entry)
-            if len(top) == k:
-                least = top[0][0] * (1 - 1e-12)  # sums of bounds are rounded
-            for postings in open_lists[: pivot + 1]:
-                postings.seek(doc + 1)
-        else:
-            for postings in open_lists[: pivot + 1]:
-                if postings.doc < doc:
-                    postings.seek(doc)
-    return [(score, -i) for score, i in top]
+        self.chunks.append((terms, sizes, refs, counts * (K1 + 1) / (counts + self.norms[refs])))
+
+    def close(self) -> None:
+        """Call once after the last postings."""
+        terms, sizes, refs, scores = zip(*self.chunks, strict=True)
+        self.chunks = []
+        self.refs = np.concatenate(refs)
+        del refs
+        self.scores = np.concatenate(scores)
+        del scores
+        terms, ends = np.concatenate(terms), np.cumsum(np.concatenate(sizes))
+        last = np.flatnonzero(np.append(terms[1:] != terms[:-1], True))
+        self.terms, self.ends = terms[last], ends[last]
+        self.firsts = np.append(0, self.ends[:-1])
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents. Every posting of every term counts."""
+        places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        held = self.terms[places] == terms
+        places, total = places[held], np.zeros(len(self.ids))
+        for first, end, weight in zip(self.firsts[places].tolist(), self.ends[places].tolist(), weights[held].tolist(), strict=True):
+            total[self.refs[first:end]] += self.scores[first:end] * weight  # a term has a document once
+        found = _best(total, self.ids, k)
+        return self.ids[found], total[found]
 
 
 def _searched(k: int, average: float):
-    """Rows sorted by shard, block of queries, query and term. The shard's documents come first, then
-    the postings of all terms that the block asks for, then its queries."""
+    """Rows sorted by part: first its shards' documents, then their postings by term, then all queries."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = norms = query = None
-        terms: dict[int, bytes | Scored] = {}
-        lists: list[Postings] = []
-        found: list[tuple[int, int, float]] = []
-
-        def finish() -> None:
-            if lists:
-                found.extend((query, doc_id, score) for score, doc_id in best(lists, ids, k))
-                lists.clear()
-
-        def out() -> pa.RecordBatch:
-            columns = list(zip(*found, strict=True)) or [(), (), ()]
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "doc_id", "score"])
-
+        at, part, closed = None, None, False
         for batch in batches:
-            for query_id, term, weight, entries in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
-                if query_id != query:
-                    finish()
-                    query = query_id
-                if query_id is not None:
-                    if isinstance(terms[term], bytes):
-                        terms[term] = Scored.of(terms[term], norms)
-                    lists.append(Postings(terms[term], weight))
-                elif term is not None:
-                    terms[term] = entries
-                else:
-                    table = np.frombuffer(entries, dtype=DOCUMENT)
-                    ids, norms, terms = table["id"], K1 * (1 - B + B * table["words"] / average), {}
-            yield out()
-        finish()
-        yield out()
+            parts = batch.column(0).to_numpy(zero_copy_only=False)
+            kinds = batch.column(1).to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.append(True, (parts[1:] != parts[:-1]) | (kinds[1:] != kinds[:-1]))) if len(parts) else []
+            found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for first, end in zip(edges, [*edges[1:], len(parts)], strict=True):
+                rows = batch.slice(first, end - first)
+                keys, terms = (rows.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+                if parts[first] != at:
+                    at, part, closed = parts[first], Part(average), False
+                if kinds[first] == DOCUMENTS:
+                    part.add_documents(keys.tolist(), rows.column(4).to_pylist())
+                elif kinds[first] == POSTINGS:
+                    part.add_postings(keys, terms, rows.column(4))
+                elif closed or part.chunks:
+                    if not closed:
+                        part.close()
+                        closed = True
+                    for i, query in enumerate(keys.tolist()):
+                        ids, scores = part.search(*(rows.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (5, 6)), k)
+                        found.append((np.full(len(ids), query), ids, scores))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["query_id", "doc_id", "score"])
 
     return searched
 
 
-def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10, terms: int = 16) -> DataFrame:
+def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For every row of ``queries`` (documents themselves) its ``k`` best documents by BM25:
-    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``. A document also finds itself
-    if it shares a term with another.
+    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``. A document also finds itself.
 
-    A query is the ``terms`` terms of its whole text that weigh most: the saturated count times the
-    inverse document frequency, the smaller hash first among equals. Terms that no other document has
-    are left out, as they find nothing new. Equal scores rank by ``doc_id``. Null or empty texts
-    are indexed without terms and find nothing; rows without an id are left out; a repeated row is
-    a result of its own. Only ``doc_id`` and ``text`` are read.
+    A query is every term of its whole text, weighing its saturated count times the inverse document
+    frequency. Equal scores rank by ``doc_id``. Null or empty texts are indexed without terms and find
+    nothing; rows without an id are left out; a repeated row is a result of its own. Only ``doc_id``
+    and ``text`` are read.
 
-    A shard gets the postings that queries ask for once per ``QUERIES_TOGETHER`` queries, whatever the
-    number of queries that share a term.
+    Neighbouring shards are searched together, in parts of about ``SHARD_WORDS`` words, so that small
+    shards do not multiply the queries sent. Postings are sent once, queries once per part.
     """
-    index = write_index(documents, work_dir(documents.sparkSession, "search-index"))
-    total = index.filter("term is null").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")).first()
-    size, average = total.documents or 0, (total.words or 0) / (total.documents or 1) or 1.0
-
-    asked = query_terms(queries.dropDuplicates(["doc_id"]))
-    wanted = asked.select("term").distinct()
-    frequency = index.filter("term is not null").select("term", "documents").join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("df")).filter("df > 1")
+    spark = documents.sparkSession
+    index = write_index(documents, work_dir(spark, "search-index"))
+    tables = index.filter("term is null")
+    total = tables.agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")).first()
+    size, words = total.documents or 0, total.words or 0
+    parts = max(spark.sparkContext.defaultParallelism, words // SHARD_WORDS + 1)
+
+    asked = cut_lineage(query_terms(queries.dropDuplicates(["doc_id"])))
+    frequency = index.filter("term is not null").select("term", "documents").join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("df"))
     weight = (K3 + 1) * F.col("count") / (K3 + F.col("count")) * F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    heaviest = Window.partitionBy("query_id").orderBy(F.col("weight").desc(), "term")
-    chosen = asked.join(frequency, "term").withColumn("weight", weight).withColumn("place", F.row_number().over(heaviest)).filter(F.col("place") <= terms)
-    chosen = cut_lineage(chosen.select("query_id", F.pmod(F.xxhash64("query_id"), F.lit(max(1, queries.count() // QUERIES_TOGETHER))).alias("block"), "term", "weight"))
-    postings = cut_lineage(index.filter("term is not null").join(chosen.select("term").distinct(), "term", "left_semi").select("shard", "term", "entries"))
+    weighed = asked.join(frequency, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
+    before = F.sum("words").over(Window.orderBy("shard")) - F.col("words")
+    placed = cut_lineage(tables.select("shard", "words").select("shard", F.floor(before * parts / max(words, 1)).cast("long").alias("part")))
+
     none = lambda kind: F.lit(None).cast(kind)
-    asking = postings.select("shard", "term").join(chosen, "term").select("shard", "block", "query_id", "term", "weight", none("binary").alias("entries"))
-    lists = postings.join(chosen.select("term", "block").distinct(), "term").select("shard", "block", none("long").alias("query_id"), "term", none("double").alias("weight"), "entries")
-    tables = index.filter("term is null").join(asking.select("shard", "block").distinct(), "shard").select("shard", "block", none("long").alias("query_id"), "term", none("double").alias("weight"), "entries")
-    together = asking.unionByName(lists).unionByName(tables).repartition("shard", "block").sortWithinPartitions("shard", "block", F.col("query_id").asc_nulls_first(), F.col("term").asc_nulls_first())
-    found = together.mapInArrow(_searched(k, average), "query_id long, doc_id long, score double")
+    kind = F.when(F.col("term").isNull(), DOCUMENTS).otherwise(POSTINGS).alias("kind")
+    held = index.join(F.broadcast(placed), "shard").select("part", kind, F.col("shard").alias("key"), "term", "entries", none("array<long>").alias("terms"), none("array<double>").alias("weights"))
+    asking = weighed.join(F.broadcast(placed.select("part").distinct())).select("part", F.lit(QUERIES).alias("kind"), F.col("query_id").alias("key"), none("long").alias("term"), none("binary").alias("entries"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
+    together = held.unionByName(asking).repartition("part").sortWithinPartitions("part", "kind", "term", "key")
+    found = together.mapInArrow(_searched(k, (words / (size or 1)) or 1.0), "query_id long, doc_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
     return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -221,7 +221,7 @@ def test_search_equals_scoring_every_document(spark, nothing):
     df = Counter(word for c in counts.values() for word in c)
     average = sum(c.total() for c in counts.values()) / len(counts)
     found = defaultdict(list)
-    for r in search.similar_documents(documents, documents.filter("doc_id % 10 = 0"), k=5, terms=60).orderBy("query_id", "rank").collect():
+    for r in search.similar_documents(documents, documents.filter("doc_id % 10 = 0"), k=5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((round(r.score, 9), r.doc_id))
     for query in range(0, 301, 10):
         weights = {w: 9 * n / (8 + n) * math.log(1 + (len(rows) - df[w] + 0.5) / (df[w] + 0.5)) for w, n in counts[query].items()}
@@ -231,6 +231,14 @@ def test_search_equals_scoring_every_document(spark, nothing):
     assert search.similar_documents(nothing, nothing).count() == 0
 
 
+def test_search_asks_for_every_term(spark):
+    rare, common = [f"rare{i}" for i in range(20)], [f"common{i}" for i in range(40)]
+    rows = [(0, " ".join(rare + common)), (1, " ".join(rare[:2])), (2, " ".join(common))] + [(i, common[i % 40]) for i in range(3, 120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.rank for r in search.similar_documents(documents, documents.filter("doc_id = 0"), k=200).collect()}
+    assert len(found) == len(rows) and found[0] == 1 and found[2] == 2
+
+
 def test_secrets(spark, nothing):
     # All keys and passwords here are made up for the test.
     key = "AKIA" + "Q7" * 8
