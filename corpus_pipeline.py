@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapclean.llm import exact_dedup, ngram_join, packing, quality, secret_scan
 from snapclean.llm.queries import held_out, table, tokenizer
-from snapclean.llm.selection import with_ids
+from snapclean.llm.selection import with_ids, with_own_ids, with_texts
 from snapclean.session import work_dir
 
 
@@ -23,12 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those with equal texts."""
-    return with_ids(docs, exact_dedup.exact_groups(docs).filter("kept"))
+    return with_texts(docs, exact_dedup.exact_groups(docs).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that overlapping shingles link."""
-    return with_ids(docs, ngram_join.near_groups(docs).filter("doc_id = component_id"))
+    own = with_own_ids(docs, "original_id")
+    kept = with_ids(own, ngram_join.near_groups(own).filter("doc_id = component_id"))
+    return kept.withColumn("doc_id", F.col("original_id")).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -293,3 +293,18 @@ def test_chosen_documents_are_whole(spark):
     documents = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "doc_id long, text string")
     ids = spark.createDataFrame([(1,), (3,)], "doc_id long")
     assert sorted((r.text for r in with_ids(documents, ids).collect())) == ["a", "c", "c"]
+
+
+def test_deduplication_keeps_texts_that_share_an_id(spark):
+    import corpus_pipeline
+
+    draw = random.Random(8)
+    first, second, third, fourth = (" ".join(f"w{draw.randint(0, 10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, first), (1, second), (1, second), (2, second.upper()), (None, third), (None, third), (None, fourth), (3, third + " end")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact = corpus_pipeline.drop_exact_copies(spark, documents, "").cache()
+    assert sorted((r.doc_id or 0, r.text) for r in exact.collect()) == sorted([(1, first), (2, second.upper()), (0, third), (0, fourth), (3, third + " end")])
+    clashing = spark.createDataFrame([(1, first), (1, second), (None, third), (None, fourth), (3, third + " end")], documents.schema)
+    near = corpus_pipeline.drop_near_copies(spark, clashing, "")
+    assert near.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in near.collect()) == sorted([(1, first), (1, second), (0, fourth), (3, third + " end")])
