@@ -1,6 +1,6 @@
 """Corpus operators over stored tables.
 
-``base_dir`` holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``) and
+``base_dir`` holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``) and
 ``pages`` (``page_id``, ``url``), one Parquet file or folder each. Tokenizer files are read from the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapclean.llm import exact_dedup, ngram_join, packing, piece_encoding, quality, search, secret_scan, sharding, token_counts, url_filter
+from snapclean.llm import (
+    exact_dedup,
+    minhash_join,
+    ngram_join,
+    packing,
+    piece_encoding,
+    quality,
+    search,
+    secret_scan,
+    sharding,
+    source_divergence,
+    token_counts,
+    tokenizer_alignment,
+    url_filter,
+)
 
 SHARDS = 8
 TOKEN_LIMIT = 4096
@@ -89,3 +103,18 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by word shingles that overlap by three quarters."""
     return ngram_join.near_groups(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return tokenizer_alignment.align(table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"))
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words are from those of other sources, and which words are typical of it."""
+    return source_divergence.divergence(table(spark, base_dir, "documents"))
+
+
+def signature_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose word shingles overlap by 85%, found by their signatures."""
+    return minhash_join.near_groups(table(spark, base_dir, "documents"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 
 WORDS = 5
+#: Longer words are hashed by themselves: sums of powers can agree for long words of a regular build.
+SUMMED_BYTES = 64
 #: Bytes of text hashed together; longer texts are hashed by themselves.
 TOGETHER = 1 << 21
 
@@ -50,6 +53,8 @@ class Shingler:
         edges = np.flatnonzero(np.diff(np.concatenate([[True], self.separators[data]])))
         starts, ends = edges[::2], edges[1::2]
         hashes = mixed((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts > SUMMED_BYTES):
+            hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes().lower())
         firsts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         return hashes, np.searchsorted(starts, firsts)
 
