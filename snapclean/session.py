@@ -41,3 +41,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to the shared work folder and read again.
+
+    Like :func:`cut_lineage` it survives the loss of any executor. It also gives the planner measured
+    sizes: after a checkpoint the estimates of the plan before stay, and a loop of joins multiplies them
+    until they have millions of digits.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
