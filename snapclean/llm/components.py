@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapclean.session import cut_lineage
+from snapclean.session import stored
 
 
 def dealt_anew(rows: DataFrame, key: str) -> DataFrame:
@@ -27,14 +27,14 @@ def components(edges: DataFrame) -> DataFrame:
     keys, so a node with very many neighbours is never gathered in one place; the rounds grow with the
     logarithm of a component's size."""
     pairs = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    now = cut_lineage(pairs.distinct())
+    now = stored(pairs.distinct())
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        up = cut_lineage(_with_least(both, least).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        up = stored(_with_least(both, least).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         met = _with_least(up, up.groupBy("a").agg(F.min("b").alias("least")))
         down = met.select("a", F.col("least").alias("b")).unionByName(met.filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        now = cut_lineage(down.distinct())
+        now = stored(down.distinct())
         parents = now.select(F.col("b").alias("a")).distinct()
         if now.join(parents, "a", "left_semi").isEmpty() and now.groupBy("a").count().filter("count > 1").isEmpty():
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))

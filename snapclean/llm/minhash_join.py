@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from snapclean.llm.components import components, dealt_anew
 from snapclean.llm.shingles import Shingler
-from snapclean.session import cut_lineage, work_dir
+from snapclean.session import stored
 
 #: Least overlap of two linked sets, in hundredths of their union.
 PERCENT = 85
@@ -154,20 +154,20 @@ def block_links(rows: DataFrame, compared: Callable[[list[bytes]], Signatures |
         return dealt.mapInArrow(_linked(compared), "a long, b long")
 
     sizes = rows.groupBy("key").agg(F.count("*").alias("nodes"), F.ceil(F.sum(F.octet_length("data")) / block_bytes).alias("blocks")).filter("nodes > 1")
-    large = cut_lineage(sizes.filter("blocks > 1").select("key", "blocks"))
+    large = stored(sizes.filter("blocks > 1").select("key", "blocks"))
     small = dealt_anew(rows, "key").join(dealt_anew(sizes.filter("blocks = 1").select("key"), "key"), "key")
     links = joined(small.select("*", F.lit(0).alias("one"), F.lit(0).alias("two"), F.col("node").alias("root")))
     if large.isEmpty():
         return links
 
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cut = cut_lineage(dealt_anew(rows, "key").join(dealt_anew(large, "key"), "key").withColumn("own", own))
+    cut = stored(dealt_anew(rows, "key").join(dealt_anew(large, "key"), "key").withColumn("own", own))
     every = F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)
     with_first = cut.withColumn("two", F.explode(F.when(F.col("own") == 0, every).otherwise(F.array("own"))))
-    links = cut_lineage(links.unionByName(joined(with_first.select("*", F.lit(0).alias("one"), F.col("node").alias("root")))))
+    links = stored(links.unionByName(joined(with_first.select("*", F.lit(0).alias("one"), F.col("node").alias("root")))))
     rooted = cut.join(components(links).withColumnRenamed("node", "child"), F.col("node") == F.col("child"), "left").withColumn("root", F.coalesce("root", "node"))
     largest = rooted.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    rooted = cut_lineage(dealt_anew(rooted, "key").join(dealt_anew(largest, "key"), "key"))
+    rooted = stored(dealt_anew(rooted, "key").join(dealt_anew(largest, "key"), "key"))
     outside = rooted.filter("root <> main")
     rest = dealt_anew(outside.groupBy("key").agg(F.ceil(F.sum(F.octet_length("data")) / block_bytes).alias("others")), "key")
     mine = F.pmod(F.xxhash64("node", F.lit(1)), F.col("others"))
@@ -185,35 +185,31 @@ def near_groups(documents: DataFrame, percent: int = PERCENT, signature_block: i
     Rows without a ``doc_id`` get a null component, and are not kept, unless others with an id are linked with
     them; repeated rows fall together; no rows give no rows. Only ``doc_id`` and ``text`` are read.
     """
-    spark, least = documents.sparkSession, least_matches(percent)
+    least = least_matches(percent)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    path = work_dir(spark, "signatures")
-    texts.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, digest binary, postings array<long>").write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = stored(texts.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, digest binary, postings array<long>"), "signatures")
 
     # One node for each distinct set, with a row to read its text from again.
     held_by = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row")
     nodes = signed.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"), held_by, F.first("postings").alias("postings"))
-    path = work_dir(spark, "nodes")
-    nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "class_id", "row.doc_id", "row.text_key", "postings").write.parquet(path)
-    nodes = spark.read.parquet(path)
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "class_id", "row.doc_id", "row.text_key", "postings"), "nodes")
 
     posted = nodes.select("node", F.explode("postings").alias("posting"))
     shared = posted.groupBy("posting").count().filter("count > 1")
     rarest = F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("rarest")
     met = dealt_anew(posted, "posting").join(dealt_anew(shared, "posting"), "posting").groupBy("node").agg(rarest).filter(F.size("rarest") >= least)
     prefix = F.slice("rarest.posting", 1, F.size("rarest") - least + 1)
-    lists = cut_lineage(met.select("node", F.explode(prefix).alias("key")))
+    lists = stored(met.select("node", F.explode(prefix).alias("key")))
     hashed = F.xxhash64("node")
     members = [F.count("*").alias("n"), F.min("node"), F.max("node"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 20))]
     distinct = lists.groupBy("key").agg(*members).filter("n > 1")
     distinct = distinct.groupBy(*distinct.columns[1:]).agg(F.min("key").alias("key")).select("key")
     single_bytes = F.to_binary(F.array_join(F.transform("postings", lambda p: F.lpad(F.hex(p.bitwiseAND(255)), 2, "0")), ""), F.lit("hex"))
     merged = dealt_anew(lists, "key").join(dealt_anew(distinct, "key"), "key").join(nodes.select("node", single_bytes.alias("data")), "node")
-    groups = components(block_links(cut_lineage(merged), lambda rows: Signatures(least, rows), signature_block))
+    groups = components(block_links(stored(merged), lambda rows: Signatures(least, rows), signature_block))
 
-    groups = cut_lineage(groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()))
+    groups = stored(groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()))
     wanted = nodes.join(groups, "node").select("node", F.col("root").alias("key"), F.col("doc_id").alias("held_by"), F.col("text_key").alias("held_key"))
     found = texts.join(wanted, (F.col("text_key") == F.col("held_key")) & F.col("doc_id").eqNullSafe(F.col("held_by")))
 
@@ -223,7 +219,7 @@ def near_groups(documents: DataFrame, percent: int = PERCENT, signature_block: i
             sets = [x.tobytes() for x in shingler.sets(batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["key", "node", "data"])
 
-    whole = cut_lineage(found.select("key", "node", "text").mapInArrow(shingled, "key long, node long, data binary"))
+    whole = stored(found.select("key", "node", "text").mapInArrow(shingled, "key long, node long, data binary"))
     linked = components(block_links(whole, lambda rows: ShingleSets(percent, rows), shingle_block))
 
     rooted = nodes.select("node", "digest", "class_id").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
