@@ -12,11 +12,11 @@ terms is known in advance, and only terms that occur add corrections to it.
 
 from __future__ import annotations
 
-import heapq
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from heapq import heappop, heappush, heapreplace
+from itertools import chain, groupby
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,18 +44,17 @@ def _sorted_runs(shards: int, block: int):
         counts, documents = defaultdict(Counter), defaultdict(Counter)
 
         def run() -> pa.RecordBatch:
-            postings = [
-                (zlib.crc32(term) % shards, group[0], term, group[1], n, documents[group][term])
-                for group, found in counts.items()
-                for term, n in found.items()
-            ]
-            postings.sort()
+            chunks = defaultdict(list)
+            for (lang, source), found in counts.items():
+                holding = documents[lang, source]
+                for term, n in found.items():
+                    chunks[crc32(term) % shards, lang].append((term, source, n, holding[term]))
             counts.clear()
             documents.clear()
             rows = []
-            for (shard, lang), chunk in groupby(postings, key=lambda p: p[:2]):
-                columns = list(zip(*chunk, strict=True))[2:]
-                rows.append((shard, lang, columns[0][0], *columns))
+            for (shard, lang), postings in chunks.items():
+                postings.sort()
+                rows.append((shard, lang, postings[0][0], *zip(*postings, strict=True)))
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), CHUNKS, strict=True)], schema=CHUNKS)
 
         for batch in batches:
@@ -72,25 +71,38 @@ def _sorted_runs(shards: int, block: int):
     return runs
 
 
-def merged(chunks: Iterable[tuple]) -> Iterator[tuple]:
-    """All postings ``(term, source, count, documents)`` of ``chunks`` in term order. Chunks (parallel lists)
-    are sorted and arrive in the order of their first terms."""
+def merged(chunks: Iterable[tuple], least_documents: int) -> Iterator[tuple[bytes, dict[str, int]]]:
+    """Terms in order, with their counts by source, that at least ``least_documents`` documents hold. A chunk
+    has parallel lists of terms, sources, counts and documents; it is sorted, and chunks arrive in the order of
+    their first terms."""
     heap: list[tuple] = []
-
-    def smallest() -> tuple:
-        _, number, at, chunk = heap[0]
-        if at + 1 < len(chunk[0]):
-            heapq.heapreplace(heap, (chunk[0][at + 1], number, at + 1, chunk))
-        else:
-            heapq.heappop(heap)
-        return tuple(column[at] for column in chunk)
-
-    for number, chunk in enumerate(chunks):
-        while heap and heap[0][0] < chunk[0][0]:
-            yield smallest()
-        heapq.heappush(heap, (chunk[0][0], number, 0, chunk))
-    while heap:
-        yield smallest()
+    term, documents, held = None, 0, []
+
+    def by_source() -> dict[str, int]:
+        sums = Counter()
+        for (_, sources, counts, _), at in held:
+            sums[sources[at]] += counts[at]
+        return dict(sums)
+
+    for number, chunk in enumerate(chain(chunks, [None])):
+        while heap and (chunk is None or heap[0][0] < chunk[0][0]):
+            smallest, of, at, postings = heap[0]
+            following = at + 1
+            if following < len(postings[0]):
+                heapreplace(heap, (postings[0][following], of, following, postings))
+            else:
+                heappop(heap)
+            if smallest == term:
+                documents += postings[3][at]
+                held.append((postings, at))
+            else:
+                if documents >= least_documents:
+                    yield term, by_source()
+                term, documents, held = smallest, postings[3][at], [(postings, at)]
+        if chunk is not None:
+            heappush(heap, (chunk[0][0], number, 0, chunk))
+    if held and documents >= least_documents:
+        yield term, by_source()
 
 
 def _frequencies(least_documents: int):
@@ -102,16 +114,11 @@ def _frequencies(least_documents: int):
         arrived = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
         rows = []
         for (_, lang), chunks in groupby(arrived, key=lambda row: row[:2]):
-            for term, postings in groupby(merged(row[3:] for row in chunks), key=lambda p: p[0]):
-                counts, documents = Counter(), 0
-                for _, source, n, holding in postings:
-                    counts[source] += n
-                    documents += holding
-                if documents >= least_documents:
-                    rows.append((lang, term.decode(), list(counts), list(counts.values())))
-                    if len(rows) == 4096:
-                        yield out(rows)
-                        rows = []
+            for term, counts in merged((row[3:] for row in chunks), least_documents):
+                rows.append((lang, term.decode(), list(counts), list(counts.values())))
+                if len(rows) == 4096:
+                    yield out(rows)
+                    rows = []
         yield out(rows)
 
     return frequencies

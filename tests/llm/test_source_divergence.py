@@ -59,6 +59,7 @@ def test_nothing_gives_nothing(spark):
 
 
 def test_chunks_merge_in_term_order():
-    chunks = [(["a", "c", "x"], ["s"] * 3, [1, 2, 3]), (["a"], ["t"], [4]), (["b", "c"], ["t"] * 2, [5, 6]), (["d"], ["u"], [7])]
-    terms = [term for term, _, _ in merged(chunks)]
-    assert terms == sorted(term for chunk in chunks for term in chunk[0])
+    chunks = [(["a", "c", "x"], ["s"] * 3, [1, 2, 3], [1] * 3), (["a"], ["t"], [4], [2]), (["b", "c"], ["t"] * 2, [5, 6], [1] * 2), (["d"], ["s"], [7], [1])]
+    assert list(merged(chunks, 1)) == [("a", {"s": 1, "t": 4}), ("b", {"t": 5}), ("c", {"s": 2, "t": 6}), ("d", {"s": 7}), ("x", {"s": 3})]
+    assert list(merged(chunks, 3)) == [("a", {"s": 1, "t": 4})]
+    assert list(merged([], 1)) == []
