@@ -54,7 +54,7 @@ class TokenizerPair:
         self.spelled_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self._lengths_a, self._lengths_b = (np.array([len(t) for t in spelled], dtype=np.int64) for spelled in (self.spelled_a, self.spelled_b))
         # Ids as text with what follows them: a comma, or the sign that ends a side or a group.
-        self._texts = [b"%d%c" % (i, end) for size, ends in ((self.size_a, b",|"), (self.size_b, b",;")) for i in range(size) for end in ends]
+        self._texts = np.array([b"%d%c" % (i, end) for size, ends in ((self.size_a, b",|"), (self.size_b, b",;")) for i in range(size) for end in ends])
         self.links_type = np.min_scalar_type(self.size_a * self.size_b)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
@@ -62,18 +62,19 @@ class TokenizerPair:
         if not text:
             return None
         spaced = " " + text
-        a, b = self._a.encode_to_numpy(spaced, disallowed_special=()), self._b.encode(text)
-        data = spaced.encode()
-        if b"".join(map(self.spelled_b.__getitem__, b)) != data or b"".join(map(self.spelled_a.__getitem__, a.tolist())) != data:
+        b = self._b.encode(text)
+        if b"".join(map(self.spelled_b.__getitem__, b)) != spaced.encode():
             return None
-        return a.astype(np.int64), np.array(b, dtype=np.int64)
+        # Byte-level ranks always spell their text.
+        return self._a.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64), np.array(b, dtype=np.int64)
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, bytes]:
         """The links, each as ``b * size_a + a``, and the groups as ``a1,a2|b1;a3|b2``."""
         ends_a, ends_b = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
-        at = np.searchsorted(ends_b, ends_a)
-        last_a = np.flatnonzero(ends_b[at] == ends_a)
-        last_b = at[last_a]
+        ends = np.zeros(ends_a[-1] + 1, dtype=np.uint8)
+        ends[ends_a] = 1
+        ends[ends_b] += 1
+        last_a, last_b = np.flatnonzero(ends[ends_a] == 2), np.flatnonzero(ends[ends_b] == 2)
         order = np.empty(len(a) + len(b), dtype=np.int64)
         # Before a group's first A token stand the B tokens of earlier groups; before its B tokens its own A tokens too.
         sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
@@ -82,14 +83,17 @@ class TokenizerPair:
         order[place_a], order[place_b] = 2 * a, 2 * (b + self.size_a)
         order[place_a[last_a]] += 1
         order[place_b[last_b]] += 1
-        return (b[last_b] * self.size_a + a[last_a]).astype(self.links_type), b"".join(map(self._texts.__getitem__, order.tolist()))[:-1]
+        return (b[last_b] * self.size_a + a[last_a]).astype(self.links_type), self._texts[order].tobytes().translate(None, b"\0")[:-1]
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.zeros(len(distinct), dtype=np.int64)
-    np.add.at(sums, place, np.concatenate(counts))
-    return distinct, sums
+def _with_links(pairs: np.ndarray, counts: np.ndarray, links: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs and their counts with those of more links."""
+    found, more = np.unique(np.concatenate([*links, np.zeros(0, links[0].dtype if links else np.int64)]), return_counts=True)
+    every = np.union1d(pairs, found.astype(np.int64))
+    sums = np.zeros(len(every), dtype=np.int64)
+    sums[np.searchsorted(every, pairs)] = counts
+    sums[np.searchsorted(every, found)] += more
+    return every, sums
 
 
 def merge_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +106,7 @@ def merge_runs(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
 def _encoded(ranks: dict[bytes, int], proto: bytes):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, pack = TokenizerPair(ranks, proto), zstandard.ZstdCompressor().compress
-        keys, counts, gathered = [], [], 0
+        sums, links_held, gathered = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
 
         def out(rows: list[tuple]) -> pa.RecordBatch:
             columns = zip(*rows, strict=True) if rows else [()] * len(ENCODED)
@@ -117,18 +121,15 @@ def _encoded(ranks: dict[bytes, int], proto: bytes):
                     continue
                 links, groups = pair.align(*ids)
                 rows.append((doc_id, len(ids[0]), len(ids[1]), len(links), len(links), hashlib.sha256(groups).hexdigest(), links.tobytes(), None, None))
-                keys.append(links)
-                counts.append(np.ones(len(links), dtype=np.int64))
+                links_held.append(links)
                 gathered += len(links)
                 if gathered >= GATHERED:
-                    keys, counts = map(list, zip(_summed(keys, counts), strict=True))
-                    gathered = 0
+                    sums, links_held, gathered = _with_links(*sums, links_held), [], 0
             yield out(rows)
-        if keys:
-            found, sums = _summed(keys, counts)
-            parts = found.astype(np.int64) // pair.size_a * PARTS // pair.size_b
-            edges = np.searchsorted(parts, np.arange(PARTS + 1))
-            runs = [(part, np.stack([found[x:y].astype(np.int64), sums[x:y]]).tobytes()) for part, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if y > x]
+        if links_held or len(sums[0]):
+            found = np.stack(_with_links(*sums, links_held))
+            edges = np.searchsorted(found[0] // pair.size_a * PARTS // pair.size_b, np.arange(PARTS + 1))
+            runs = [(part, found[:, x:y].tobytes()) for part, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if y > x]
             yield out([(*[None] * 7, part, pack(run)) for part, run in runs])
 
     return encoded
