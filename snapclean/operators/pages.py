@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from snapclean.functions.pages import PAGE_RECORD_FIELDS, as_object, keep_last_of_repeated_keys, page_columns, parse_body
+from snapclean.functions.pages import PAGE_RECORD_FIELDS, as_object, element_text, keep_last_of_repeated_keys, page_columns, parse_body, result_texts
 from snapclean.session import cut_lineage
 
 PAGE_KEYS = ("fetch_id", "run_id", "start_url", "page_url", "http_status")
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``problem``, ``valid``, ``results`` (array<variant>), ``n_results``,
-    ``next_kind``, ``next_url`` and ``announced``. The body is parsed once per page."""
+    """Pages with ``problem``, ``valid``, ``results`` (array<variant>), their ``texts``, ``n_results``,
+    ``next_kind``, ``next_url`` and ``announced``."""
     keep_last_of_repeated_keys(pages.sparkSession)
-    parsed = pages.select(*PAGE_KEYS, as_object(parse_body(F.col("body"))).alias("_obj"))
+    parsed = pages.select(*PAGE_KEYS, as_object(parse_body(F.col("body"))).alias("_obj"), result_texts(F.col("body")).alias("texts"))
     cols = page_columns(F.col("body"), F.col("http_status"))
     out = parsed.select(
         *PAGE_KEYS,
         cols["problem"].alias("problem"),
         cols["results"].alias("results"),
+        "texts",
         cols["next_kind"].alias("next_kind"),
         cols["next_url"].alias("next_url"),
         cols["announced"].alias("announced"),
@@ -41,6 +42,14 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def exploded_records(pages: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``pos`` and ``record`` (JSON text) for every element of decoded pages' results."""
+    elements = F.arrays_zip("results", F.coalesce("texts", F.array().cast("array<string>")).alias("texts"))
+    return pages.select(*keys, F.posexplode(elements).alias("pos", "_r")).select(
+        *keys, F.col("pos").cast("int").alias("pos"), element_text(F.col("_r.results"), F.col("_r.texts")).alias("record")
+    )
+
+
 def page_validation(pages: DataFrame) -> DataFrame:
     """Every fetched page: valid, problem, result count, and how it links on."""
     return decode_pages(pages).select("fetch_id", "valid", "problem", "n_results", "next_kind")
@@ -48,10 +57,7 @@ def page_validation(pages: DataFrame) -> DataFrame:
 
 def page_records_flatten(pages: DataFrame) -> DataFrame:
     """Every element of every readable page, in array order, as JSON text; duplicates kept."""
-    readable = decode_pages(pages).filter(F.col("valid"))
-    return readable.select("fetch_id", "run_id", F.posexplode("results").alias("pos", "_e")).select(
-        "fetch_id", "run_id", F.col("pos").cast("int").alias("pos"), F.to_json("_e").alias("record")
-    )
+    return exploded_records(decode_pages(pages).filter(F.col("valid")), "fetch_id", "run_id")
 
 
 def page_record_schema_check(pages: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def chain_nodes(pages: DataFrame) -> DataFrame:
     page if the page is readable and the next page is logged, else null), dangling (a readable
     page whose next link names no logged page).
     """
-    meta = decode_pages(pages).drop("results", "announced")
+    meta = decode_pages(pages).drop("results", "texts", "announced")
     best = F.max_by(
         F.struct("fetch_id", "valid", "problem", "n_results", "next_url"), F.col("fetch_id")
     )
@@ -308,7 +314,7 @@ def page_chain_anomalies(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
 def landed_records(spark: SparkSession, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(records, report)``: every record of every landed run, numbered in chain then array
-    order, as ``(snapshot_id, seq, _e)`` with ``_e`` the record VARIANT.
+    order, as ``(snapshot_id, seq, record)`` with the record as JSON text.
 
     Each chain page's record offset is a running sum over the run's compact chain rows; the
     bodies are then joined back by fetch id and exploded, so no run is gathered in one task.
@@ -321,19 +327,7 @@ def landed_records(spark: SparkSession, pages: DataFrame) -> tuple[DataFrame, Da
         "fetch_id",
         F.coalesce(F.sum("n_results").over(w), F.lit(0)).alias("_offset"),
     )
-    bodies = decode_pages(pages).select("fetch_id", "results")
-    recs = offsets.join(bodies, "fetch_id", "inner").select(
-        F.col("run_id").alias("snapshot_id"),
-        "_offset",
-        F.posexplode("results").alias("_pos", "_e"),
-    )
-    out = recs.select(
-        "snapshot_id", (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("seq"), "_e"
-    )
-    return out, report
-
-
-def ingest_records(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Records of every complete run: ``snapshot_id``, ``seq`` and ``record`` as JSON text."""
-    recs, _ = landed_records(spark, pages)
-    return recs.select("snapshot_id", "seq", F.to_json("_e").alias("record"))
+    bodies = decode_pages(pages).select("fetch_id", "results", "texts")
+    recs = exploded_records(offsets.join(bodies, "fetch_id", "inner"), "run_id", "_offset")
+    seq = (F.col("_offset") + F.col("pos") + 1).cast("bigint")
+    return recs.select(F.col("run_id").alias("snapshot_id"), seq.alias("seq"), "record"), report

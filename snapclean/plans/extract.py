@@ -36,7 +36,7 @@ def live_extract(
     recs = page_records(pages).join(by_start, "start").select(
         F.concat(F.col("source"), F.lit("/" + name)).alias("snapshot_id"),
         "seq",
-        F.to_json("_e").alias("record"),
+        "record",
     )
     recs = cut_lineage(recs)
     published = land_snapshots(spark, recs.select("snapshot_id", "record"), zone_root)

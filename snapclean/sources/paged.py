@@ -22,11 +22,13 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from snapclean.functions.pages import as_object, keep_last_of_repeated_keys, parse_body
+from snapclean.functions.pages import as_object, keep_last_of_repeated_keys, parse_body, result_texts
+from snapclean.operators.pages import exploded_records
+from snapclean.session import cut_lineage
 
 SCHEMA = "start string, page int, url string, body string"
 
@@ -114,17 +116,18 @@ def read_pages(spark: SparkSession, starts: list[str], **options: str) -> DataFr
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """Records of fetched pages in chain then array order: ``start``, ``seq`` (1-based), ``_e``.
+    """Records of fetched pages in chain then array order: ``start``, ``seq`` (1-based), ``record`` (JSON
+    text). A page that was fetched but does not decode fails the read, so that a chain never lands
+    without some of its records.
 
-    Positions are numbered per chain by a running count over its pages (one chain per
-    partition already), then each page's records are exploded. A page that was fetched but does
-    not decode fails the read, so that a chain never lands without some of its records.
+    Records are numbered by the counts of the pages before theirs, so only one small row per page is
+    brought together for each chain.
     """
-    from pyspark.sql import Window
-
     keep_last_of_repeated_keys(pages.sparkSession)
     results = F.try_variant_get(as_object(parse_body(F.col("body")))["results"], "$", "array<variant>")
     failure = F.raise_error(F.concat(F.lit("page does not decode: "), F.col("url"))).cast("array<variant>")
-    recs = pages.select("start", "page", F.posexplode(F.coalesce(results, failure)).alias("_pos", "_e"))
-    w = Window.partitionBy("start").orderBy("page", "_pos")
-    return recs.select("start", F.row_number().over(w).cast("bigint").alias("seq"), "_e")
+    decoded = pages.select("start", "page", F.coalesce(results, failure).alias("results"), result_texts(F.col("body")).alias("texts"))
+    decoded = cut_lineage(exploded_records(decoded, "start", "page"))
+    before = Window.partitionBy("start").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = decoded.groupBy("start", "page").count().select("start", "page", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    return decoded.join(offsets, ["start", "page"]).select("start", (F.col("offset") + F.col("pos") + 1).alias("seq"), "record")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from snapclean.operators import history, pages
 from snapclean.plans import jobs
@@ -56,7 +57,8 @@ def test_a_repeated_key_does_not_spoil_a_page(spark):
         [(1, "r", "p", "p", 200, body), (2, "q", "p", "p", 200, '{"results": []} oops')],
         "fetch_id bigint, run_id string, start_url string, page_url string, http_status int, body string",
     )
-    assert [tuple(r) for r in pages.page_records_flatten(log).collect()] == [(1, "r", 0, '{"name":"B"}'), (1, "r", 1, '{"name":"B"}')]
+    flat = [(r.fetch_id, r.run_id, r.pos, json.loads(r.record)) for r in pages.page_records_flatten(log).collect()]
+    assert flat == [(1, "r", 0, {"name": "B"}), (1, "r", 1, {"name": "B"})]
     assert [tuple(r) for r in pages.extract_completeness(spark, log).collect()] == [("r", 3, 2, 1, "short")]
 
 

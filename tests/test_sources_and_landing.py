@@ -39,7 +39,7 @@ def rec(name):
 
 def seqs(spark, base, starts):
     pages = read_pages(spark, starts, transport="file", base=base)
-    named = page_records(pages).selectExpr("start", "seq", "variant_get(_e, '$.name', 'string') AS name")
+    named = page_records(pages).selectExpr("start", "seq", "get_json_object(record, '$.name') AS name")
     return sorted((r.start, r.seq, r.name) for r in named.collect())
 
 
