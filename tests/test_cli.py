@@ -7,6 +7,7 @@ import os
 
 from snapclean.__main__ import main
 from snapclean.sinks.csv import read_csv
+from snapclean.sources.rawzone import list_raw_zone
 from snapclean.streaming.jobs import cleaned_schema
 from snapclean.operators.cleaning import DEPLOYED
 
@@ -40,3 +41,39 @@ def test_clean_latest_and_backfill(spark, tmp_path):
     assert main(["backfill", "--zone", zone, "--out", table]) == 0
     names = sorted(r.name for r in spark.read.parquet(table).collect())
     assert names == ["new", "old"]
+
+
+def test_one_broken_snapshot_stops_no_other_source(spark, tmp_path):
+    zone, out, report = (str(tmp_path / x) for x in ("zone", "out", "report"))
+    older, newer = "people_20260101_020000", "people_20260102_020000"
+    write(f"{zone}/raw/good/{newer}.json", json.dumps([person("a", "70")]), 2_000)
+    write(f"{zone}/raw/broken/{older}.json", json.dumps([person("b", "70")]), 1_000)
+    write(f"{zone}/raw/broken/{newer}.json", json.dumps([person("c", "70")])[:-9], 2_000)  # breaks off
+    write(f"{zone}/raw/empty/{older}.json", json.dumps([person("d", "70")]), 1_000)
+    write(f"{zone}/raw/empty/{newer}.jsonl/part-0", "", 2_000)
+    write(f"{zone}/raw/empty/{newer}.jsonl/_SUCCESS", "", 3_000)
+    lines = [json.dumps(person("e", "70")), json.dumps(person("f", "70"))[:20], json.dumps(person("g", "5000")), '{"name": "h", "origin": 5}']
+    write(f"{zone}/raw/far away 1%/{newer}.jsonl/part-0", "\n".join(lines), 2_000)
+    write(f"{zone}/raw/far away 1%/{newer}.jsonl/part-1", "", 2_000)
+    write(f"{zone}/raw/_temporary/x.inprogress", "x", 9_000)
+
+    listed = {r.path: (r.size_bytes, int(r.modified_at.timestamp())) for r in list_raw_zone(spark, zone).collect()}
+    assert len(listed) == 9 and listed[f"raw/empty/{newer}.jsonl/_SUCCESS"] == (0, 3_000)
+
+    assert main(["clean-latest", "--zone", zone, "--out", out, "--report", report]) == 0
+    assert sorted((r.snapshot_id, r.name) for r in read_csv(spark, out, cleaned_schema(DEPLOYED)).collect()) == [
+        (f"far away 1%/{newer}", "e"), (f"good/{newer}", "a")
+    ]
+    assert {tuple(r) for r in spark.read.parquet(report).collect()} == {
+        ("good", f"good/{newer}", "cleaned", 1, 0, 1, 1),
+        ("broken", f"broken/{newer}", "unreadable", 1, 1, 0, 0),
+        ("empty", f"empty/{newer}", "unreadable", 1, 1, 0, 0),
+        ("far away 1%", f"far away 1%/{newer}", "cleaned", 2, 1, 3, 1),
+    }
+
+
+def test_a_zone_without_records_is_reported(spark, tmp_path):
+    zone, report = str(tmp_path / "zone"), str(tmp_path / "report")
+    write(f"{zone}/raw/s/people_20260101_020000.json", "", 1_000)
+    assert main(["clean-latest", "--zone", zone, "--out", str(tmp_path / "out"), "--report", report]) == 0
+    assert [r.status for r in spark.read.parquet(report).collect()] == ["unreadable"]
