@@ -7,6 +7,7 @@ import json
 
 from snapclean.operators import history, pages
 from snapclean.plans import jobs
+from snapclean.sinks.processed import read_processed, replace_snapshots
 from snapclean.sources.rawzone import RAW_RECORD_SCHEMA
 from snapclean.sources.tables import with_snapshot
 from tests.conftest import rows_of_spark
@@ -32,16 +33,15 @@ def test_only_pending_snapshots_are_cleaned_and_once(spark, tmp_path):
     old = [(f"s/people_2026010{d}_020000", *PERSON.values(), 1.0, 1.0, "F", dt.datetime(2026, 1, w)) for d, w in ((1, 6), (2, 3), (3, 4))]
     fields = ", ".join(f"{c} string" for c in PERSON)
     table, report = str(tmp_path / "table"), str(tmp_path / "report")
-    jobs.write_processed(
-        spark.createDataFrame(old, f"snapshot_id string, {fields}, normalized_birth_year float, mass_lb double, gender_id string, written_at timestamp"), table
-    )
+    stored = f"snapshot_id string, {fields}, normalized_birth_year float, mass_lb double, gender_id string, written_at timestamp"
+    replace_snapshots(spark, table, spark.createDataFrame(old, stored))
     counts = jobs.clean_pending(spark, listing, records, table, report)
     assert sorted(map(tuple, counts.collect())) == [("s/people_20260102_020000", 1, 1), ("s/people_20260103_020000", 1, 0)]
-    stored = {r.snapshot_id: r.normalized_birth_year for r in spark.read.parquet(table).collect()}
+    stored = {r.snapshot_id: r.normalized_birth_year for r in read_processed(spark, table).collect()}
     assert stored == {"s/people_20260101_020000": 1.0, "s/people_20260102_020000": 1981.0}
-    before = rows_of_spark(spark.read.parquet(table).drop("written_at"))
+    before = rows_of_spark(read_processed(spark, table).drop("written_at"))
     jobs.clean_pending(spark, listing, records, table, str(tmp_path / "again"))
-    assert rows_of_spark(spark.read.parquet(table).drop("written_at")) == before
+    assert rows_of_spark(read_processed(spark, table).drop("written_at")) == before
 
 
 def test_archive_tells_null_from_empty_and_keeps_repeats(spark, tmp_path):

@@ -7,6 +7,7 @@ import os
 
 from snapclean.__main__ import main
 from snapclean.sinks.csv import read_csv
+from snapclean.sinks.processed import read_processed
 from snapclean.sources.rawzone import list_raw_zone
 from snapclean.streaming.jobs import cleaned_schema
 from snapclean.operators.cleaning import DEPLOYED
@@ -39,7 +40,7 @@ def test_clean_latest_and_backfill(spark, tmp_path):
     assert [(r.snapshot_id, r.name) for r in rows] == [("s/people_20260102_020000", "new")]
     table = str(tmp_path / "table")
     assert main(["backfill", "--zone", zone, "--out", table]) == 0
-    names = sorted(r.name for r in spark.read.parquet(table).collect())
+    names = sorted(r.name for r in read_processed(spark, table).collect())
     assert names == ["new", "old"]
 
 
