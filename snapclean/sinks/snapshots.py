@@ -10,19 +10,13 @@ snapshot; a failed write leaves only staging leftovers, which every reader ignor
 
 from __future__ import annotations
 
-import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ESCAPED = re.compile(r"%([0-9A-Fa-f]{2})")
-
-
-def _unescape(name: str) -> str:
-    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), name)
-
+from snapclean.versions import unescaped
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,8 +49,8 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
         for snap_dir in fs.globStatus(Path(f"{staging}/_source=*/_name=*")):
             if not snap_dir.isDirectory():
                 continue
-            source = _unescape(snap_dir.getPath().getParent().getName()[len("_source="):])
-            name = _unescape(snap_dir.getPath().getName()[len("_name="):])
+            source = unescaped(snap_dir.getPath().getParent().getName()[len("_source="):])
+            name = unescaped(snap_dir.getPath().getName()[len("_name="):])
             moves.append((snap_dir.getPath(), source, name))
 
     def publish(move) -> str | None:

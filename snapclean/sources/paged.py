@@ -2,7 +2,9 @@
 
 ``spark.read.format("paged_api")`` reads one or more link chains. Each chain (one start link) is
 one input partition, so chains are fetched in parallel by the executors while each chain is
-walked in order, as a ``next`` chain must be. Rows are ``(start, page, url, body)``: the start
+walked in order, as a ``next`` chain must be. Where pages are numbered, the option ``page_parameter`` names the
+query parameter with the number: a chain is then cut into ranges of ``pages_per_task`` pages (50), which are
+fetched side by side and must join up without a gap. Rows are ``(start, page, url, body)``: the start
 link, the 1-based page number, the link fetched and the response text.
 
 A chain ends where ``next`` is null, empty or absent. An HTTP error, a body that is not a JSON
@@ -20,6 +22,7 @@ import sys
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,9 +37,32 @@ SCHEMA = "start string, page int, url string, body string"
 
 
 class ChainPartition(InputPartition):
-    def __init__(self, start: str):
+    """Pages of the chain that begins at ``start``: from link ``url``, its page number ``first``, to the page
+    before link ``end``, or to the end of the chain."""
+
+    def __init__(self, start: str, url: str, first: int = 1, end: str | None = None):
         super().__init__(start)
-        self.start = start
+        self.start, self.url, self.first, self.end = start, url, first, end
+
+
+def numbered_link(url: str, parameter: str, number: int) -> str:
+    """``url`` with the query parameter ``parameter`` set to ``number``."""
+    parts = urllib.parse.urlsplit(url)
+    query = [(k, str(number) if k == parameter else v) for k, v in urllib.parse.parse_qsl(parts.query, keep_blank_values=True)]
+    return urllib.parse.urlunsplit(parts._replace(query=urllib.parse.urlencode(query)))
+
+
+def page_ranges(start: str, first_page: dict, parameter: str, pages_per_task: int) -> list[ChainPartition]:
+    """The chain at ``start`` in ranges of ``pages_per_task`` numbered pages, planned from its first page: the
+    records announced and those on it give the number of pages. A chain whose first link onwards is not page 2
+    by ``parameter`` stays whole. The last range goes on to the end, however many pages have been added."""
+    following, results, count = first_page.get("next"), first_page.get("results"), first_page.get("count")
+    planned = isinstance(following, str) and isinstance(results, list) and results and isinstance(count, int)
+    if not planned or not following or numbered_link(following, parameter, 2) != following or numbered_link(following, parameter, 3) == following:
+        return [ChainPartition(start, start)]
+    firsts = range(1, -(-count // len(results)) + 1, pages_per_task) or [1]
+    links = [start, *(numbered_link(following, parameter, first) for first in firsts[1:]), None]
+    return [ChainPartition(start, url, first, end) for url, first, end in zip(links, firsts, links[1:])]
 
 
 def link_file(base: str, url: str) -> str:
@@ -61,33 +87,44 @@ def _fetch(url: str, options: dict) -> str:
         return resp.read().decode("utf-8")
 
 
+def _decoded(url: str, options: dict) -> tuple[str, dict]:
+    """The page at ``url`` as text and decoded; fails unless it is an object with a results list."""
+    body = _fetch(url, options)
+    try:
+        doc = json.loads(body)
+    except ValueError as e:
+        raise RuntimeError(f"bad JSON at {url}") from e
+    if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
+        raise RuntimeError(f"no results list at {url}")
+    return body, doc
+
+
 class PagedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.starts = json.loads(self.options["starts"])
 
     def partitions(self):
-        return [ChainPartition(s) for s in self.starts]
+        parameter = self.options.get("page_parameter")
+        if not parameter:
+            return [ChainPartition(start, start) for start in self.starts]
+        per_task = int(self.options.get("pages_per_task", "50"))
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            firsts = pool.map(lambda start: _decoded(start, self.options)[1], self.starts)
+            return [part for start, page in zip(self.starts, firsts) for part in page_ranges(start, page, parameter, per_task)]
 
     def read(self, partition: ChainPartition) -> Iterator[tuple]:
-        url = partition.start
-        seen = set()
-        page = 0
-        while url:
+        url, seen = partition.url, set()
+        while url and url != partition.end:
             if url in seen:
                 raise RuntimeError(f"page chain from {partition.start} loops back to {url}")
             seen.add(url)
-            body = _fetch(url, self.options)
-            try:
-                doc = json.loads(body)
-            except ValueError as e:
-                raise RuntimeError(f"bad JSON at {url}") from e
-            if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
-                raise RuntimeError(f"no results list at {url}")
-            page += 1
-            yield (partition.start, page, url, body)
+            body, doc = _decoded(url, self.options)
+            yield (partition.start, partition.first + len(seen) - 1, url, body)
             nxt = doc.get("next")
             url = nxt if isinstance(nxt, str) and nxt else None
+        if url != partition.end:
+            raise RuntimeError(f"page chain from {partition.start} ends before {partition.end}")
 
 
 class PagedApiDataSource(DataSource):

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
 from snapclean.plans.extract import live_extract
-from snapclean.sources.paged import link_file, page_records, read_pages
+from snapclean.sources.paged import link_file, page_ranges, page_records, read_pages
 from snapclean.sources.rawzone import list_raw_zone, read_snapshot_files
 
 
@@ -117,3 +117,34 @@ def test_required_key_missing_everywhere_is_an_error(spark, tmp_path):
     inferred = read_snapshot_files(spark, zone, ["raw/s/people_20260101_020000.jsonl/part-0"], schema=None)
     with pytest.raises((AnalysisException, PySparkException)):
         clean(inferred, "deployed").collect()
+
+
+def numbered_site(tmp_path, n_pages, count, last_next=None):
+    link = "http://a/people?page={}&size=2".format
+    pages = {link(i): {"count": count, "results": [rec(f"p{i}a"), rec(f"p{i}b")], "next": link(i + 1)} for i in range(1, n_pages + 1)}
+    pages[link(n_pages)]["next"] = last_next
+    pages["http://a/people"] = pages.pop(link(1))
+    return site(tmp_path, pages)
+
+
+@pytest.mark.parametrize("count", [14, 9, 2])  # right, and announced too low
+def test_numbered_pages_are_fetched_in_ranges(spark, tmp_path, count):
+    base = numbered_site(tmp_path, 7, count)
+    options = {"transport": "file", "base": base, "page_parameter": "page", "pages_per_task": "2"}
+    ranged = read_pages(spark, ["http://a/people"], **options)
+    assert ranged.rdd.getNumPartitions() == -(-count // 4)
+    named = page_records(ranged).selectExpr("start", "seq", "get_json_object(record, '$.name') AS name")
+    assert sorted((r.start, r.seq, r.name) for r in named.collect()) == seqs(spark, base, ["http://a/people"])
+
+
+def test_fewer_numbered_pages_than_announced_fail(spark, tmp_path):
+    options = {"transport": "file", "base": numbered_site(tmp_path, 4, 30), "page_parameter": "page", "pages_per_task": "2"}
+    with pytest.raises(Exception, match="ends before|404"):
+        read_pages(spark, ["http://a/people"], **options).collect()
+
+
+def test_chains_without_page_numbers_stay_whole():
+    page = {"count": 100, "results": [1, 2]}
+    for onwards in (None, "", "http://a/next?cursor=xyz", "http://a/?page=5"):
+        (whole,) = page_ranges("http://a/", {**page, "next": onwards}, "page", 10)
+        assert (whole.url, whole.end) == ("http://a/", None)
