@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ CHUNK_SHINGLES, CHUNK_DOCUMENTS = 2_000_000, 60_000
 #: Shingles that one task joins at most; larger candidate groups are joined in pairs of blocks.
 BLOCK_SHINGLES = 1_000_000
 DOCUMENT = np.dtype([("id", "<i8"), ("null", "?"), ("n", "<i4"), ("digest", "V16")])
-LOW = 48  # bits of a hash that are sent; the part has the first ones
+LOW = 56  # bits of a hash that are sent; the part has at least the other 8
 
 
 def _rows(names: list[str], kinds: list[pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
@@ -95,7 +96,7 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[list[tup
         yield run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each part, the shingles that occur in several documents, with counts, by chunk."""
     for run in _runs(batches):
         if run[0][0] < 0:
@@ -110,7 +111,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(new, append=len(order))
         counts = np.empty(len(order), dtype=np.uint8)
         counts[order] = np.repeat(np.minimum(sizes, 255), sizes)
-        tokens, rows, start = hashes | np.uint64(run[0][0] << LOW), [], 0
+        tokens, rows, start = hashes | np.uint64(run[0][0] << (64 - bits)), [], 0
         for part, chunk, refs, _, _, _ in run:
             refs = np.frombuffer(refs, dtype=np.uint16)
             shared = np.flatnonzero(counts[start : start + len(refs)] > 1)
@@ -151,20 +152,20 @@ def _linkable(percent: int):
 
 class Branch:
     """A stretch of shingles that all sets below share; ``only`` is a document below if all are known
-    to be connected with it."""
+    to be connected with it, and None if they are not. ``empty`` is true until the first is stored."""
 
-    __slots__ = ("label", "members", "children", "ends", "fewest", "most", "only")
+    __slots__ = ("label", "members", "children", "ends", "fewest", "most", "only", "empty")
 
-    def __init__(self, label: list[int], size: int, length: int, only: int):
+    def __init__(self, label: list[int], size: int, length: int, only: int | None, empty: bool = False):
         self.label, self.members, self.children, self.ends = label, frozenset(label), {}, []
-        self.fewest, self.most, self.only = size, length, only
+        self.fewest, self.most, self.only, self.empty = size, length, only, empty
 
 
 class PrefixTree:
     """Sets joined one after the other; ``roots`` has each document's smallest connected one."""
 
     def __init__(self, percent: int = PERCENT):
-        self.percent, self.top, self.roots = percent, Branch([], 1 << 60, 0, -1), {}
+        self.percent, self.top, self.roots = percent, Branch([], 1 << 60, 0, None, empty=True), {}
 
     def root(self, doc: int) -> int:
         while self.roots[doc] != doc:
@@ -182,7 +183,7 @@ class PrefixTree:
         waiting = [(self.top, 0, 0)]
         while waiting:
             branch, shared, depth = waiting.pop()
-            if branch.only is not None and branch.only >= 0 and self.root(branch.only) == self.root(doc):
+            if branch.only is not None and self.root(branch.only) == self.root(doc):
                 continue
             shared, depth = shared + len(own & branch.members), depth + len(branch.label)
             # 100 o >= percent (a + b - o) for the overlap o that is still possible
@@ -199,8 +200,8 @@ class PrefixTree:
         branch, at = self.top, 0
         while True:
             branch.fewest, branch.most = min(branch.fewest, size), max(branch.most, len(tokens))
-            if branch.only == -1:
-                branch.only = doc
+            if branch.empty:
+                branch.only, branch.empty = doc, False
             elif branch.only is not None and self.root(branch.only) != self.root(doc):
                 branch.only = None
             if at == len(tokens):
@@ -244,10 +245,10 @@ def near_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     Candidate groups beyond ``BLOCK_SHINGLES`` are cut into blocks by a hash, and every two blocks are
     joined in a task of their own: memory stays bounded and no link is lost.
     """
-    bits = min(16, max(4, math.ceil(math.log2(documents.count() / 4000 + 1))))
+    bits = min(16, max(8, math.ceil(math.log2(documents.count() / 4000 + 1))))
     texts = documents.select(F.col("doc_id").cast("long"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("text"))
     parts = texts.mapInArrow(_spread(bits), PARTS[0]).repartition("part").sortWithinPartitions("part")
-    chunks = parts.mapInArrow(_shared, PARTS[0]).select("chunk", "part", "refs", "hashes", "counts", "documents").repartition("chunk").sortWithinPartitions("chunk")
+    chunks = parts.mapInArrow(partial(_shared, bits), PARTS[0]).select("chunk", "part", "refs", "hashes", "counts", "documents").repartition("chunk").sortWithinPartitions("chunk")
     sets = cut_lineage(chunks.mapInArrow(_linkable(percent), SETS[0]))
 
     classes = sets.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
