@@ -18,6 +18,7 @@ from heapq import heappop, heappush, heapreplace
 from itertools import chain, groupby
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ BLOCK_POSTINGS = 400_000
 SCALE = 1_000_000_000
 #: Letters are lower-cased, other ASCII separates terms, bytes of other characters stay.
 TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
-CHUNKS = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("first", pa.binary()), ("terms", pa.list_(pa.binary())), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("documents", pa.list_(pa.int64()))])
+#: A chunk's terms, which hold no space, are joined by spaces; ``postings`` has three rows of numbers: which of
+#: ``sources``, how often, and in how many documents.
+CHUNKS = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("first", pa.binary()), ("terms", pa.binary()), ("sources", pa.list_(pa.string())), ("postings", pa.binary())])
 FREQUENCIES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
@@ -44,17 +47,20 @@ def _sorted_runs(shards: int, block: int):
         counts, documents = defaultdict(Counter), defaultdict(Counter)
 
         def run() -> pa.RecordBatch:
-            chunks = defaultdict(list)
+            chunks, names = defaultdict(list), sorted({source for _, source in counts})
             for (lang, source), found in counts.items():
-                holding = documents[lang, source]
+                holding, number = documents[lang, source], names.index(source)
                 for term, n in found.items():
-                    chunks[crc32(term) % shards, lang].append((term, source, n, holding[term]))
+                    chunks[crc32(term) % shards, lang].append((term, number, n, holding[term]))
             counts.clear()
             documents.clear()
             rows = []
             for (shard, lang), postings in chunks.items():
                 postings.sort()
-                rows.append((shard, lang, postings[0][0], *zip(*postings, strict=True)))
+                terms, *numbers = zip(*postings, strict=True)
+                numbers = np.array(numbers, dtype=np.int64)
+                used, numbers[0] = np.unique(numbers[0], return_inverse=True)
+                rows.append((shard, lang, terms[0], b" ".join(terms), [names[i] for i in used], numbers.tobytes()))
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), CHUNKS, strict=True)], schema=CHUNKS)
 
         for batch in batches:
@@ -105,6 +111,12 @@ def merged(chunks: Iterable[tuple], least_documents: int) -> Iterator[tuple[byte
         yield term, by_source()
 
 
+def _lists(terms: bytes, sources: list[str], postings: bytes) -> tuple[list, list, list, list]:
+    """A chunk as parallel lists."""
+    of, counts, documents = np.frombuffer(postings, dtype=np.int64).reshape(3, -1).tolist()
+    return terms.split(b" "), [sources[i] for i in of], counts, documents
+
+
 def _frequencies(least_documents: int):
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(rows: list[tuple]) -> pa.RecordBatch:
@@ -114,7 +126,7 @@ def _frequencies(least_documents: int):
         arrived = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
         rows = []
         for (_, lang), chunks in groupby(arrived, key=lambda row: row[:2]):
-            for term, counts in merged((row[3:] for row in chunks), least_documents):
+            for term, counts in merged((_lists(*row[3:]) for row in chunks), least_documents):
                 rows.append((lang, term.decode(), list(counts), list(counts.values())))
                 if len(rows) == 4096:
                     yield out(rows)
@@ -130,7 +142,7 @@ def term_frequencies(documents: DataFrame, least_documents: int = 10, block: int
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     empty = F.lit("")
     texts = documents.select(*[F.coalesce(F.col(c).cast("string"), empty).alias(c) for c in ("lang", "source")], F.coalesce(F.col("text").cast("string"), empty).cast("binary").alias("text"))
-    chunks = texts.mapInArrow(_sorted_runs(shards, block), "shard int, lang string, first binary, terms array<binary>, sources array<string>, counts array<bigint>, documents array<bigint>")
+    chunks = texts.mapInArrow(_sorted_runs(shards, block), "shard int, lang string, first binary, terms binary, sources array<string>, postings binary")
     return chunks.repartition("shard").sortWithinPartitions("shard", "lang", "first").mapInArrow(
         _frequencies(least_documents), "lang string, term string, sources array<string>, counts array<bigint>"
     )
@@ -184,7 +196,7 @@ def divergence(documents: DataFrame, least_documents: int = 10, top_terms: int =
         "lang", *ordered, F.expr(f"n * ({_distance('p', 'other_absent')} - {_distance('absent', 'other_absent')})").alias("value")
     )
     by_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "absent")).alias("users"))
-    met = by_term.select("lang", "users", F.explode("users").alias("x")).select("lang", "x", F.explode(F.expr("filter(users, u -> u.source > x.source)")).alias("y"))
+    met = by_term.select("lang", "users", F.explode("users").alias("x")).select("lang", "x", F.explode("users").alias("y")).filter("x.source < y.source")
     both = met.select("lang", F.col("x.source").alias("a"), F.col("y.source").alias("b"), F.expr(
         f"{_distance('x.p', 'y.p')} - {_distance('x.p', 'y.absent')} - {_distance('x.absent', 'y.p')} + {_distance('x.absent', 'y.absent')}"
     ).alias("value"))
