@@ -7,6 +7,8 @@ task, however hot a snapshot or source is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from snapclean.operators.cleaning import (
     with_rules,
 )
 
+# What reports break the cleaned roster down by.
+BREAKDOWN_COLUMNS = ("source", "gender_id", "hair_color", "skin_color", "eye_color")
+
 
 def _nulled(records: DataFrame, keep: list[str]) -> DataFrame:
     return sentinel_to_null(records.select(*keep, *RECORD_FIELDS))
@@ -174,3 +179,22 @@ def keep_ratio_drops(
         "trailing_ratio",
         (F.col("trailing_ratio") - F.col("keep_ratio")).alias("drop"),
     )
+
+
+def roster_breakdown(cleaned: DataFrame, by: Sequence[str] = BREAKDOWN_COLUMNS) -> DataFrame:
+    """Cleaned rows by every subset of the columns ``by``, named in ``grouped_by``, down to the grand total:
+    rows, mean mass and mean birth year. A null value is a group of its own.
+
+    Rows are added up by all columns first, so only groups are repeated for the subsets, not rows."""
+    means = {"avg_mass_lb": "mass_lb", "avg_birth_year": "normalized_birth_year"}
+    finest = cleaned.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(c).cast("double")).alias(f"{c}_sum") for c in means.values()],
+        *[F.count(c).alias(f"{c}_n") for c in means.values()],
+    )
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    return finest.cube(*by).agg(
+        named.alias("grouped_by"),
+        F.sum("n").alias("n_rows"),
+        *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(mean) for mean, c in means.items()],
+    ).select("grouped_by", *by, "n_rows", *means)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapclean.operators import history
-from snapclean.plans.sql_rules import D_GENDER, D_KEPT, D_LB, D_YEAR, FIELDS, RECORDS_CTE, stamp_ts
+from snapclean.operators import corrections, history, identity
+from snapclean.plans.sql_rules import D_GENDER, D_KEPT, D_LB, D_MASS_OK, D_NULLS_OK, D_YEAR, FIELDS, RECORDS_CTE, stamp_ts
 from snapclean.session import work_dir
 from snapclean.sources.tables import records
 
@@ -40,6 +40,16 @@ def person_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.merge_current_state(spark, records(spark, base_dir), work_dir(spark, "current-state"))
 
 
+def unify_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every person with the smallest source and link under which the same person is listed."""
+    return identity.unify_persons(records(spark, base_dir))
+
+
+def upstream_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current persons that the deployed rules drop, the fields to correct and since when, for their sources."""
+    return corrections.upstream_corrections(records(spark, base_dir))
+
+
 # --- the same results stated in SQL (DuckDB dialect) ------------------------------------------
 
 _FIELDS = ", ".join(FIELDS)
@@ -113,3 +123,16 @@ KNOWN_VALUES_ROSTER_SQL = f"""WITH {RECORDS_CTE},
 merged AS (SELECT source, url, {_LAST_KNOWN} FROM rec WHERE stamp IS NOT NULL AND url IS NOT NULL GROUP BY source, url)
 SELECT source, url, {", ".join(f"n_{c} AS {c}" for c in FIELDS)}, {D_YEAR} AS normalized_birth_year, {D_LB} AS mass_lb,
   {D_GENDER} AS gender_id FROM merged WHERE {D_KEPT}"""
+
+_FAULTS = ", ".join(
+    f"CASE WHEN (NOT {D_NULLS_OK} AND n_{c} IS NULL){f' OR NOT {D_MASS_OK}' if c == 'mass' else ''} THEN '{c}' END" for c in FIELDS
+)
+UPSTREAM_CORRECTIONS_SQL = f"""WITH {RECORDS_CTE},
+judged AS (SELECT source, url, snapshot_id, {D_KEPT} AS kept, unnest([{_FAULTS}]) AS fault FROM rec WHERE snapshot_id IS NOT NULL),
+held AS (SELECT source, url, snapshot_id, bool_or(kept) AS kept, list_sort(list(DISTINCT fault) FILTER (fault IS NOT NULL)) AS fields
+  FROM judged WHERE url IS NOT NULL GROUP BY source, url, snapshot_id),
+past AS (SELECT source, url, max(snapshot_id) FILTER (kept) AS last_kept FROM held GROUP BY source, url),
+since AS (SELECT source, url, last_kept, min(snapshot_id) AS dropped_since FROM held JOIN past USING (source, url)
+  WHERE last_kept IS NULL OR snapshot_id > last_kept GROUP BY source, url, last_kept)
+SELECT source, url, fields, last_kept, dropped_since FROM held JOIN since USING (source, url)
+WHERE NOT kept AND snapshot_id IN (SELECT max(snapshot_id) FROM judged GROUP BY source)"""

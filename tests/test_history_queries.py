@@ -17,6 +17,7 @@ CASES = [
     ("person_current_state", q.PERSON_CURRENT_STATE_SQL),
     ("person_retention_weekly", q.PERSON_RETENTION_WEEKLY_SQL),
     ("known_values_roster", q.KNOWN_VALUES_ROSTER_SQL),
+    ("upstream_corrections", q.UPSTREAM_CORRECTIONS_SQL),
 ]
 
 
