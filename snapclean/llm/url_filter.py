@@ -2,7 +2,7 @@
 
 The urls that rules judge are the examples: one smoothed variable-order Markov model learns the
 allowed ones, another the blocked ones. A url is allowed if its log-likelihood ratio per character is
-at least a cut, which is calibrated on the same examples.
+at least a cut, which is calibrated on a quarter of the examples that the models do not learn.
 
 Everything is DataFrame expressions. Urls are first brought to a form without digits' values and
 counted, so that a host with a third of all pages is scored once per form, not once per page.
@@ -75,15 +75,23 @@ def _ratios(grams: DataFrame) -> DataFrame:
     return lower.select(F.col("shorter").alias("gram"), F.log(F.col("was_allowed") / F.col("was_blocked")).alias("ratio"))
 
 
+def _for_calibration(form: Column) -> Column:
+    """A quarter of all forms, chosen by their characters."""
+    return F.crc32(form.cast("binary")) % 4 == 0
+
+
 def _cut(scored: DataFrame) -> float:
     """The ratio from which allowed examples exceed blocked ones by the largest share of their kinds;
-    0 without examples of both. Ratios are counted in hundredths, so few rows are compared."""
-    counts = scored.groupBy(F.round("ratio", 2).alias("cut")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+    0 without examples of both. Of the range between two examples that serves equally, it is the middle.
+    Ratios are counted in hundredths, so few rows are compared."""
+    counts = scored.filter("allowed + blocked > 0").groupBy(F.round("ratio", 2).alias("cut")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
     above = Window.orderBy(F.col("cut").desc())
     every = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = lambda kind: F.sum(kind).over(above) / F.nullif(F.sum(kind).over(every), F.lit(0))
-    best = counts.select("cut", (share("allowed") - share("blocked")).alias("gain")).agg(F.max_by("cut", F.struct("gain", "cut")).alias("cut"), F.max("gain").alias("gain")).first()
-    return best.cut - 0.005 if best.gain is not None else 0.0
+    middle = (F.col("cut") + F.coalesce(F.lead("cut").over(above), F.col("cut") - 0.01)) / 2
+    gains = counts.select("cut", middle.alias("middle"), (share("allowed") - share("blocked")).alias("gain")).filter("gain IS NOT NULL")
+    best = gains.agg(F.max_by("middle", F.struct("gain", "cut")).alias("middle")).first()
+    return 0.0 if best.middle is None else best.middle
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -101,10 +109,11 @@ def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     judged = urls.withColumns({"fits": fitting_rule(F.col("host"), F.col("path"), rules), "form": folded})
     counted = lambda verdict: F.count_if(F.col("fits.verdict") == verdict)
     forms = cut_lineage(judged.groupBy("form").agg(counted("allow").alias("allowed"), counted("block").alias("blocked")))
-    grams = cut_lineage(_grams(forms).groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
+    learned = lambda kind: F.sum(F.when(_for_calibration(F.col("form")), 0).otherwise(F.col(kind))).alias(kind)
+    grams = cut_lineage(_grams(forms).groupBy("gram").agg(learned("allowed"), learned("blocked")))
     each = _grams(forms).join(_ratios(grams), "gram")
     scored = cut_lineage(each.groupBy("form").agg(F.avg("ratio").alias("ratio"), F.first("allowed").alias("allowed"), F.first("blocked").alias("blocked")))
-    by_model = F.when(F.col("ratio") >= _cut(scored), "allow").otherwise("block")
+    by_model = F.when(F.col("ratio") >= _cut(scored.filter(_for_calibration(F.col("form")))), "allow").otherwise("block")
     return judged.join(scored.select("form", "ratio"), "form").select(
         "page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", by_model).alias("verdict"), "ratio"
     )
