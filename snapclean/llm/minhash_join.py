@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapclean.llm.components import components, dealt_anew
+from snapclean.operators.components import components, dealt_anew
 from snapclean.llm.shingles import Shingler
 from snapclean.session import stored
 

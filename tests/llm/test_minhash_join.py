@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from snapclean.llm.components import dealt_anew
+from snapclean.operators.components import dealt_anew
 from snapclean.llm.minhash_join import ShingleSets, connect, least_matches, near_groups, signatures
 from snapclean.llm.shingles import Shingler
 
