@@ -149,7 +149,7 @@ class Part:
         self.ids, self.norms = table["id"], K1 * (1 - B + B * table["words"] / self.average)
         self.order = np.argsort(self.shards)
         self.sorted_shards = np.array(self.shards)[self.order]
-        self.bases = np.cumsum([0, *map(len, self.tables)])[:-1][self.order].astype(np.int32)
+        self.bases = np.cumsum([0, *map(len, self.tables)])[:-1][self.order]
 
     def add_postings(self, shards: np.ndarray, terms: np.ndarray, entries: pa.Array) -> None:
         if not len(self.ids):
@@ -179,7 +179,7 @@ class Part:
         held = self.terms[places] == terms
         places, total = places[held], np.zeros(len(self.ids))
         for first, end, weight in zip(self.firsts[places].tolist(), self.ends[places].tolist(), weights[held].tolist(), strict=True):
-            total[self.refs[first:end]] += self.scores[first:end] * weight  # a term has a document once
+            np.add.at(total, self.refs[first:end], self.scores[first:end] * weight)
         found = _best(total, self.ids, k)
         return self.ids[found], total[found]
 
@@ -215,6 +215,20 @@ def _searched(k: int, average: float):
     return searched
 
 
+def sent_rows(index: DataFrame, weighed: DataFrame, placed: DataFrame) -> DataFrame:
+    """What the search tasks read, dealt and sorted by ``part``: its shards' documents, their postings by term,
+    and all queries.
+
+    Rows that are no queries have empty lists, not nulls. Arrow measures a batch after every row, and for that
+    it goes through all nulls at the end of a list column again: the time would grow with the square of a batch."""
+    none = lambda kind: F.lit(None).cast(kind)
+    empty = lambda kind: F.array().cast(f"array<{kind}>")
+    kind = F.when(F.col("term").isNull(), DOCUMENTS).otherwise(POSTINGS).alias("kind")
+    held = index.join(F.broadcast(placed), "shard").select("part", kind, F.col("shard").alias("key"), "term", "entries", empty("long").alias("terms"), empty("double").alias("weights"))
+    asking = weighed.join(F.broadcast(placed.select("part").distinct())).select("part", F.lit(QUERIES).alias("kind"), F.col("query_id").alias("key"), none("long").alias("term"), none("binary").alias("entries"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
+    return held.unionByName(asking).repartition("part").sortWithinPartitions("part", "kind", "term", "key")
+
+
 def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For every row of ``queries`` (documents themselves) its ``k`` best documents by BM25:
     ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``. A document also finds itself.
@@ -241,11 +255,7 @@ def similar_documents(documents: DataFrame, queries: DataFrame, k: int = 10) ->
     before = F.sum("words").over(Window.orderBy("shard")) - F.col("words")
     placed = cut_lineage(tables.select("shard", "words").select("shard", F.floor(before * parts / max(words, 1)).cast("long").alias("part")))
 
-    none = lambda kind: F.lit(None).cast(kind)
-    kind = F.when(F.col("term").isNull(), DOCUMENTS).otherwise(POSTINGS).alias("kind")
-    held = index.join(F.broadcast(placed), "shard").select("part", kind, F.col("shard").alias("key"), "term", "entries", none("array<long>").alias("terms"), none("array<double>").alias("weights"))
-    asking = weighed.join(F.broadcast(placed.select("part").distinct())).select("part", F.lit(QUERIES).alias("kind"), F.col("query_id").alias("key"), none("long").alias("term"), none("binary").alias("entries"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
-    together = held.unionByName(asking).repartition("part").sortWithinPartitions("part", "kind", "term", "key")
+    together = sent_rows(index, weighed, placed)
     found = together.mapInArrow(_searched(k, (words / (size or 1)) or 1.0), "query_id long, doc_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id")
     return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

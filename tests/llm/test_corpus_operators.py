@@ -231,6 +231,13 @@ def test_search_equals_scoring_every_document(spark, nothing):
     assert search.similar_documents(nothing, nothing).count() == 0
 
 
+def test_search_tasks_read_no_null_lists(spark):
+    index = spark.createDataFrame([(0, None, 1, 2, b""), (0, 7, 1, 0, b"")], search.SCHEMA)
+    weighed = spark.createDataFrame([(5, [(7, 1.0)])], "query_id long, terms array<struct<term: long, weight: double>>")
+    sent = search.sent_rows(index, weighed, spark.createDataFrame([(0, 0)], "shard long, part long"))
+    assert [(r.kind, r.terms, r.weights) for r in sent.collect()] == [(search.DOCUMENTS, [], []), (search.POSTINGS, [], []), (search.QUERIES, [7], [1.0])]
+
+
 def test_search_asks_for_every_term(spark):
     rare, common = [f"rare{i}" for i in range(20)], [f"common{i}" for i in range(40)]
     rows = [(0, " ".join(rare + common)), (1, " ".join(rare[:2])), (2, " ".join(common))] + [(i, common[i % 40]) for i in range(3, 120)]
