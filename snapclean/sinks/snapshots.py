@@ -10,20 +10,41 @@ snapshot; a failed write leaves only staging leftovers, which every reader ignor
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapclean.sinks.folders import folder_of, mounted_path, write_folders
 from snapclean.versions import unescaped
 
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def _land_on_mounted_disk(lines: DataFrame, root: str, staging: str) -> list[str]:
+    """``land_snapshots`` with Python's own file functions (see :mod:`snapclean.sinks.folders`)."""
+    os.makedirs(staging)
+    published = []
+    for source, name in write_folders(lines.sortWithinPartitions("_source", "_name"), staging):
+        staged = os.path.join(staging, folder_of("_source", source), folder_of("_name", name))
+        target = os.path.join(root, "raw", source, f"{name}.jsonl")
+        if os.path.exists(target):
+            continue
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        open(os.path.join(staged, "_SUCCESS"), "w").close()
+        os.rename(staged, target)
+        published.append(f"{source}/{name}")
+    shutil.rmtree(staging)
+    return sorted(published)
+
+
 def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> list[str]:
     """Write ``(snapshot_id, record)`` rows as snapshots under ``zone_root/raw``.
 
@@ -35,12 +56,13 @@ def land_snapshots(spark: SparkSession, records: DataFrame, zone_root: str) -> l
     root = zone_root.rstrip("/")
     staging = f"{root}/raw/_temporary/landing-{uuid.uuid4().hex}"
     parts = F.split(F.col("snapshot_id"), "/")
-    (
-        records.select(parts[0].alias("_source"), F.element_at(parts, -1).alias("_name"), "record")
-        .hint("rebalance", "_source", "_name")
-        .write.partitionBy("_source", "_name")
-        .text(staging)
+    lines = records.select(parts[0].alias("_source"), F.element_at(parts, -1).alias("_name"), "record").hint(
+        "rebalance", "_source", "_name"
     )
+    mounted = mounted_path(spark, root)
+    if mounted is not None:
+        return _land_on_mounted_disk(lines, mounted, os.path.join(mounted, staging[len(root) + 1:]))
+    lines.write.partitionBy("_source", "_name").text(staging)
     fs, jvm = _fs(spark, staging)
     Path = jvm.org.apache.hadoop.fs.Path
     staged_root = Path(staging)

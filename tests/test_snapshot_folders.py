@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapclean.sinks.csv import PROTOTYPE_HEADER, write_lines_per_snapshot
 from snapclean.sinks.folders import write_folders
+from snapclean.sinks.snapshots import land_snapshots
 
 
 def files(root) -> dict[str, str]:
@@ -40,3 +41,11 @@ def test_an_export_makes_no_process_for_each_file_and_is_replaced(spark, tmp_pat
     write_lines_per_snapshot(spark.createDataFrame([("s/people_1", "b")], "snapshot_id string, line string"), out)
     assert files(out) == {first: "b\n", second: f"{PROTOTYPE_HEADER}\n"}
     assert os.listdir(tmp_path) == ["out"]
+
+
+def test_a_landed_snapshot_stays_as_it_is(spark, tmp_path):
+    land = lambda *rows: land_snapshots(spark, spark.createDataFrame(rows, "snapshot_id string, record string"), str(tmp_path))
+    assert land(("s=1/people_1", "{}"), ("s=1/people_1", "{}")) == ["s=1/people_1"]
+    assert land(("s=1/people_1", "[]"), ("t/people_2", "[]")) == ["t/people_2"]
+    assert files(tmp_path / "raw") == {"s=1/people_1.jsonl": "{}\n{}\n", "t/people_2.jsonl": "[]\n"}
+    assert sorted(os.listdir(tmp_path / "raw" / "s=1" / "people_1.jsonl"))[0] == "_SUCCESS"
