@@ -18,9 +18,10 @@ def blanked_values(records: DataFrame) -> DataFrame:
 
     A field is blank when all records of the person in the snapshot lack it. It gets its value back when the
     nearest snapshots before and after that have one agree on it and hold no second value. The windows run over one
-    person's snapshots, not over records."""
+    person's snapshots, not over records, and on the partitioning by person that records are dealt by."""
     keyed = sentinel_to_null(records.filter(F.col("snapshot_id").isNotNull() & F.col("url").isNotNull()))
-    held = keyed.groupBy(*PERSON_IN_SNAPSHOT).agg(
+    dealt = keyed.select(*PERSON_IN_SNAPSHOT, *RECORD_FIELDS).repartition(*PERSON)
+    held = dealt.groupBy(*PERSON_IN_SNAPSHOT).agg(
         *[F.when(F.count(c) > 0, F.struct(F.min(c).alias("least"), F.max(c).alias("greatest"))).alias(c) for c in RECORD_FIELDS]
     )
     snapshots = Window.partitionBy(*PERSON)

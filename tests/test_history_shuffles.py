@@ -1,16 +1,20 @@
-"""How often the history queries move their records."""
+"""How often the queries about persons move their records."""
 
 from __future__ import annotations
 
 import pytest
 
-from snapclean.operators import history
-from snapclean.sources.tables import records
-from tests.conftest import data_dir
+from snapclean.operators import corrections, history
+from snapclean.operators.cleaning import RECORD_FIELDS
 
+QUERIES = [history.current_state_delta, history.person_history, history.snapshot_diff, corrections.blanked_values]
 
-@pytest.mark.parametrize("query,moves", [(history.current_state_delta, 1)])
-def test_records_move_between_tasks_as_seldom_as_possible(spark, query, moves):
-    plan = query(records(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
-    by_person = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "url#" in line.split("hashpartitioning(")[1]]
-    assert len(by_person) == moves
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
+def test_records_are_dealt_by_person_once(spark, query):
+    columns = ["source", "url", "snapshot_id", "stamp", "edited", *RECORD_FIELDS]
+    record = ["s", "u", "s/people_20260101_020000", "20260101_020000", *["x"] * 9]
+    records = spark.createDataFrame([record], ", ".join(f"{c} string" for c in columns))
+    plan = query(records)._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len([k for k in keys if "url#" in k]) == 1
