@@ -6,14 +6,15 @@ import pytest
 
 from snapclean.operators import corrections, history
 from snapclean.operators.cleaning import RECORD_FIELDS
+from snapclean.plans import jobs
 
-QUERIES = [history.current_state_delta, history.person_history, history.snapshot_diff, corrections.blanked_values]
+QUERIES = [history.current_state_delta, history.person_history, history.snapshot_diff, corrections.blanked_values, jobs.folded]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
 def test_records_are_dealt_by_person_once(spark, query):
-    columns = ["source", "url", "snapshot_id", "stamp", "edited", *RECORD_FIELDS]
-    record = ["s", "u", "s/people_20260101_020000", "20260101_020000", *["x"] * 9]
+    columns = ["source", "url", "snapshot_id", "stamp", "edited", "file_path", *RECORD_FIELDS]
+    record = ["s", "u", "s/people_20260101_020000", "20260101_020000", *["x"] * 10]
     records = spark.createDataFrame([record], ", ".join(f"{c} string" for c in columns))
     plan = query(records)._jdf.queryExecution().executedPlan().toString()
     keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
