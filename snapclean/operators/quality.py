@@ -10,6 +10,7 @@ from snapclean.functions.text import row_digest
 from snapclean.functions.paths import stamp_day
 from snapclean.functions.rules import SENTINELS
 from snapclean.operators.cleaning import RECORD_FIELDS
+from snapclean.session import dealt
 
 # Values that look like a placeholder once trimmed and lower-cased.
 NEAR_SENTINELS = ("unknown", "n/a", "none", "")
@@ -114,11 +115,14 @@ def frequent_raw_values(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Groups of two or more rows of one snapshot equal in every column but ``file_path``.
-    Rows are grouped by a digest, so that long notes are not shuffled."""
+    Rows are grouped by a digest, so that long notes are not shuffled. Few rows have copies, so they are dealt by it
+    before they are counted."""
     cols = [c for c in records.columns if c not in ("file_path", "stamp")]
+    digests = records.filter(F.col("snapshot_id").isNotNull()).select(
+        "snapshot_id", "url", "name", "edited", row_digest(*cols).alias("_digest")
+    )
     return (
-        records.filter(F.col("snapshot_id").isNotNull())
-        .select("snapshot_id", "url", "name", "edited", row_digest(*cols).alias("_digest"))
+        dealt(digests, "_digest")
         .groupBy("snapshot_id", "url", "name", "edited", "_digest")
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") >= 2)

@@ -48,6 +48,15 @@ def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with all rows of equal ``keys`` in one partition, in as many partitions as the session's shuffles have.
+
+    To group many distinct keys afterwards, a task holds one such partition in memory, not all it read of a table.
+    The number is given, as Spark otherwise merges partitions by their compressed size, and records compress so well
+    that one task would get millions of them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from there.
 
