@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapclean.operators.cleaning import DEPLOYED, RECORD_FIELDS, annotate, sentinel_to_null
+from snapclean.session import dealt
 
 PERSON = ("source", "url")
 PERSON_IN_SNAPSHOT = (*PERSON, "snapshot_id")
@@ -20,8 +21,7 @@ def blanked_values(records: DataFrame) -> DataFrame:
     nearest snapshots before and after that have one agree on it and hold no second value. The windows run over one
     person's snapshots, not over records, and on the partitioning by person that records are dealt by."""
     keyed = sentinel_to_null(records.filter(F.col("snapshot_id").isNotNull() & F.col("url").isNotNull()))
-    dealt = keyed.select(*PERSON_IN_SNAPSHOT, *RECORD_FIELDS).repartition(*PERSON)
-    held = dealt.groupBy(*PERSON_IN_SNAPSHOT).agg(
+    held = dealt(keyed.select(*PERSON_IN_SNAPSHOT, *RECORD_FIELDS), *PERSON).groupBy(*PERSON_IN_SNAPSHOT).agg(
         *[F.when(F.count(c) > 0, F.struct(F.min(c).alias("least"), F.max(c).alias("greatest"))).alias(c) for c in RECORD_FIELDS]
     )
     snapshots = Window.partitionBy(*PERSON)
@@ -64,7 +64,7 @@ def upstream_corrections(records: DataFrame) -> DataFrame:
     judged = found.filter(F.col("url").isNotNull()).select(
         *PERSON_IN_SNAPSHOT, (F.col("_mass_ok") & F.col("_nulls_ok")).alias("kept"), F.array_compact(F.array(*faults)).alias("faults")
     )
-    in_snapshot = judged.repartition(*PERSON).groupBy(*PERSON_IN_SNAPSHOT).agg(
+    in_snapshot = dealt(judged, *PERSON).groupBy(*PERSON_IN_SNAPSHOT).agg(
         F.max("kept").alias("kept"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("faults")))).alias("fields")
     )
     last_kept = F.max(F.when(F.col("kept"), F.col("snapshot_id"))).over(Window.partitionBy(*PERSON))
@@ -75,5 +75,8 @@ def upstream_corrections(records: DataFrame) -> DataFrame:
         F.min("snapshot_id").alias("dropped_since"),
         F.max("snapshot_id").alias("snapshot_id"),
     )
-    latest = records.filter(F.col("snapshot_id").isNotNull()).groupBy("source").agg(F.max("snapshot_id").alias("snapshot_id"))
+    # The greatest text of a group is found by sorting, so records are reduced to snapshots before that.
+    snapshots = records.filter(F.col("snapshot_id").isNotNull()).select("source", "snapshot_id").distinct()
+    newest_first = Window.partitionBy("source").orderBy(F.desc("snapshot_id"))
+    latest = snapshots.withColumn("_rn", F.row_number().over(newest_first)).filter("_rn = 1").drop("_rn")
     return current.join(latest, ["source", "snapshot_id"], "left_semi").select(*PERSON, "fields", "last_kept", "dropped_since")
