@@ -8,7 +8,7 @@ from snapclean.operators import corrections, history, quality
 from snapclean.operators.cleaning import RECORD_FIELDS
 from snapclean.plans import jobs
 
-QUERIES = [history.current_state_delta, history.person_history, history.snapshot_diff, corrections.blanked_values, jobs.folded]
+QUERIES = [history.current_state_delta, history.person_history, history.person_churn_daily, history.snapshot_diff, corrections.blanked_values, jobs.folded]
 DEALT_FIRST = [quality.duplicate_records, history.known_values_roster, corrections.upstream_corrections]
 
 
